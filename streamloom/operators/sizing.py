@@ -1,0 +1,22 @@
+"""Broadcast a join side only when its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a small side (a registry, one row per topic partition
+# or per group position) is shipped to every task instead of shuffling the
+# large side.  Above it the plan falls back to a shuffle join, which AQE can
+# still turn into a broadcast at run time from measured sizes.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The count runs one small job over ``df``.  Use this only for sides that
+    are expected to be small (metadata-sized), never for event tables.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
