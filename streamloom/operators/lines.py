@@ -44,12 +44,11 @@ def _split_writes(appends: DataFrame) -> DataFrame:
                      F.substring("t", 1, 1).alias("first_ch"), F.substring("t", -1, 1).alias("last_ch"))
     prev = edges.select("file_id", (F.col("position") + F.col("len")).alias("position"),
                         F.col("last_ch").alias("prev_last"))
-    nxt = edges.select("file_id", "position", F.col("first_ch").alias("next_first"),
-                       F.col("written_at").alias("next_ts"))
-    nxt = nxt.withColumnRenamed("position", "_next_pos")
+    nxt = edges.select(F.col("file_id").alias("_nf"), F.col("position").alias("_np"),
+                       F.col("first_ch").alias("next_first"), F.col("written_at").alias("next_ts"))
     j = (w.join(prev, ["file_id", "position"], "left")
-         .join(nxt, (w["file_id"] == nxt["file_id"]) & (nxt["_next_pos"] == w["position"] + w["len"]), "left")
-         .drop(nxt["file_id"]).drop("_next_pos"))
+         .join(nxt, (F.col("file_id") == F.col("_nf")) & (F.col("_np") == F.col("position") + F.col("len")), "left")
+         .drop("_nf", "_np"))
     # an LF that completes a CR ending the previous write is part of that terminator
     skip_lf = (F.col("prev_last") == "\r") & F.col("t").startswith("\n")
     t2 = F.when(skip_lf, F.expr("substring(t, 2)")).otherwise(F.col("t"))
