@@ -80,16 +80,20 @@ def heavy_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
             .select("topic", "key", F.col("n").cast("double").alias("est_n")))
 
 
-def distinct_keys_per_hour(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null keys per topic and hour (HyperLogLog++).
-
-    Each task keeps a fixed-size sketch per group, so the shuffle carries
-    sketches, not keys; ``rsd`` 1% keeps the estimate well inside 5%.
+def distinct_keys_per_hour(records: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct non-null keys per topic and hour of record time.
+
+    By default the count is exact: Spark plans the distinct aggregate in two
+    phases (de-duplicate (topic, hour, key) with map-side combining, then
+    count), so the shuffle carries distinct triples only.  With ``rsd`` a
+    HyperLogLog++ sketch is used instead (fixed memory per group); at small
+    cardinalities its register collisions can undercount by one, which is more
+    than 5% of a dozen keys, so it suits only very large hours.
     """
     k = interval_index("timestamp", 3600)
+    keys = F.approx_count_distinct("key", rsd) if rsd is not None else F.count_distinct("key")
     return (records.groupBy("topic", k.alias("_h")).agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("key", rsd).cast("double").alias("est_keys"))
+        F.count(F.lit(1)).alias("n_records"), keys.cast("double").alias("est_keys"))
         .select("topic", interval_start(F.col("_h"), 3600).alias("hour_start"), "n_records", "est_keys"))
 
 
