@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from streamloom.functions.text import is_utf8
 
+__all__ = ["RECORD_ID", "distinct_records", "is_utf8", "payload_health", "require_names", "select_topics",
+           "unique_names", "with_listing_copies"]
+
 # A record is identified by its place in the log; stored copies are identical.
 RECORD_ID = ["topic", "partition", "offset"]
 
