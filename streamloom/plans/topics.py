@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamloom.functions.text import count_message as count_message_text
+from streamloom.functions.json_check import is_json_object
 from streamloom.functions.text import decode_utf8, is_utf8, upper_hex
 from streamloom.operators import topics as ops
 from streamloom.operators.positions import records_from, start_offsets
@@ -249,3 +250,25 @@ def topic_bounded_intake(spark: SparkSession, base_dir: str, topic: str = "auth.
                          max_records: int = 100) -> DataFrame:
     """A topic cut into micro-batches of at most 100 records, offset order per partition."""
     return ops.bounded_batches(_records(spark, base_dir, [topic]), max_records).select("partition", "offset", "batch_id")
+
+
+def topic_log_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that break a registry rule, with the first rule broken.
+
+    Rules in order: unregistered_topic, bad_key (text keys must be UTF-8),
+    bad_value_encoding, bad_json (json topics hold one JSON object per value;
+    null and empty values pass).  The JVM-side rules run on every record; the
+    strict JSON check (a pandas UDF) runs only on the non-empty values of
+    json topics that passed them.
+    """
+    reg = _registry(spark, base_dir).select("topic", "key_format", "value_format")
+    recs = _records(spark, base_dir).join(reg, "topic", "left")
+    reason = (F.when(F.col("value_format").isNull(), "unregistered_topic")
+              .when((F.col("key_format") == "text") & F.col("key").isNotNull() & ~is_utf8("key"), "bad_key")
+              .when(F.col("value").isNotNull() & ~is_utf8("value"), "bad_value_encoding"))
+    checked = recs.withColumn("reason", reason)
+    needs_json = F.col("reason").isNull() & (F.col("value_format") == "json") & (F.octet_length("value") > 0)
+    failed = checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+    bad_json = (checked.where(needs_json).where(~is_json_object("value"))
+                .select("topic", "partition", "offset", F.lit("bad_json").alias("reason")))
+    return failed.unionByName(bad_json)

@@ -294,3 +294,71 @@ def test_empty_lists_are_rejected(spark, base):
         topics.topic_read_parallel(spark, base, topics=[])
     with pytest.raises(ValueError):
         events.multi_endpoint_ingest(spark, base, endpoints={})
+
+
+def test_topic_log_validation(spark, base):
+    from streamloom.functions.json_check import is_json_object_bytes
+
+    reg = {r["topic"]: r for r in load(base, "topic_registry")}
+    want = {}
+    for k, r in records(base).items():
+        g = reg.get(k[0])
+        if g is None:
+            want[k] = "unregistered_topic"
+        elif g["key_format"] == "text" and r["key"] is not None and not valid_utf8(r["key"]):
+            want[k] = "bad_key"
+        elif r["value"] is not None and not valid_utf8(r["value"]):
+            want[k] = "bad_value_encoding"
+        elif g["value_format"] == "json" and r["value"] and not is_json_object_bytes(r["value"]):
+            want[k] = "bad_json"
+    got = {(r.topic, r.partition, r.offset): r.reason for r in topics.topic_log_validation(spark, base).collect()}
+    assert got == want
+
+
+def test_json_object_check_cases():
+    from streamloom.functions.json_check import is_json_object_bytes
+
+    assert is_json_object_bytes(b' {"a": [1, 2.5e3, null, true]}\r\n')
+    assert not is_json_object_bytes(b'[1, 2]')
+    assert not is_json_object_bytes(b'{"a": 1} {"b": 2}')
+    assert not is_json_object_bytes(b'{"a": NaN}')
+    assert not is_json_object_bytes(b'{"a": 1')
+    assert not is_json_object_bytes(b'\xef\xbb\xbf{"a": 1}')
+    assert not is_json_object_bytes(b"{'a': 1}")
+
+
+def test_echo_streams(spark, base):
+    from streamloom.plans import streams
+
+    recs = records(base)
+
+    def dec(v):
+        return None if v is None else v.decode("utf-8", "replace")
+
+    one = collections.Counter((k[0], k[1], k[2], dec(r["value"])) for k, r in recs.items() if k[0] == "web.clicks")
+    got = collections.Counter((r.topic, r.partition, r.offset, r.line) for r in streams.echo_single_topic(spark, base).collect())
+    assert got == one
+    two = collections.Counter((k[0], k[1], k[2], dec(r["value"])) for k, r in recs.items() if k[0] == "app.logs")
+    got = collections.Counter((r.topic, r.partition, r.offset, r.line) for r in streams.echo_multi_topic(spark, base).collect())
+    assert got == one + one + two
+    want = {k: (dec(r["key"]), dec(r["value"])) for k, r in recs.items() if k[0] in ("auth.audit", "ops.alerts", "OPS.alerts")}
+    got = {(r.topic, r.partition, r.offset): (r.key_text, r.line) for r in streams.echo_topic_set(spark, base).collect()}
+    assert got == want
+
+
+def test_topic_archive_and_record_sink(spark, base):
+    import re
+
+    from streamloom.plans import streams
+
+    recs = records(base)
+    got = {(r.topic, r.partition, r.offset): (r.key, r.value, r.timestampType)
+           for r in streams.topic_archive(spark, base).collect()}
+    assert got == {k: (r["key"], r["value"], r["timestampType"]) for k, r in recs.items()}
+    text = "".join((r["value"] or b"").decode("utf-8", "replace") + "\n" for k, r in recs.items() if k[0] == "app.logs")
+    want = collections.Counter()
+    for v in (r["value"] for k, r in recs.items() if k[0] == "app.logs"):
+        s = (v or b"").decode("utf-8", "replace") + "\n"
+        want.update(re.split("\r\n|\r|\n", s)[:-1])
+    assert len(text) > 0
+    assert collections.Counter(r.line for r in streams.record_sink(spark, base).collect()) == want
