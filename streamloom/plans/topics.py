@@ -19,6 +19,7 @@ from streamloom.operators.records import (
     with_listing_copies,
 )
 from streamloom.operators.sizing import broadcast_if_small
+from streamloom.session import ship_package
 from streamloom.sources.tables import read_table
 
 
@@ -261,6 +262,7 @@ def topic_log_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     strict JSON check (a pandas UDF) runs only on the non-empty values of
     json topics that passed them.
     """
+    ship_package(spark)
     reg = _registry(spark, base_dir).select("topic", "key_format", "value_format")
     recs = _records(spark, base_dir).join(reg, "topic", "left")
     reason = (F.when(F.col("value_format").isNull(), "unregistered_topic")

@@ -178,3 +178,44 @@ def test_event_schema_is_enforced(spark, tmp_path):
     land(folder, "f1.parquet", [ev(1)], 1_000)
     df = landing_stream(spark, folder, "a")
     assert [f.name for f in df.schema.fields][:4] == EVENT_SCHEMA.fieldNames()
+
+
+def test_follower_resumes_and_never_emits_partial_lines(spark, tmp_path):
+    from streamloom.schemas import LOG_APPEND_SCHEMA
+    from streamloom.streaming.follow import follow_lines, saved_positions
+    from streamloom.streaming.sinks import write_batch
+
+    # made-up writes: a line cut mid-character, a CRLF split across writes,
+    # an out-of-order write, a re-captured write and a rotation under one path
+    writes = [
+        (1, "/log/app", 10, 0, "alpha\nbe".encode()), (2, "/log/app", 10, 8, "ta ".encode() + "é".encode()[:1]),
+        (3, "/log/app", 10, 12, "é".encode()[1:] + b"\r"), (4, "/log/app", 10, 14, b"\ngamma\rdel"),
+        (4, "/log/app", 10, 14, b"\ngamma\rdel"), (5, "/log/app", 11, 0, b"new file\n"),
+        (6, "/log/app", 10, 24, b"ta\npartial"),
+    ]
+    schema = pa.schema([("append_id", pa.int64()), ("path", pa.string()), ("file_id", pa.int64()),
+                        ("position", pa.int64()), ("data", pa.binary()), ("written_at", pa.timestamp("us", tz="UTC"))])
+    folder, out, ckpt = str(tmp_path / "appends"), str(tmp_path / "lines"), str(tmp_path / "ckpt")
+    os.makedirs(folder)
+
+    def land_writes(name, rows, mtime):
+        cols = list(zip(*rows))
+        ts = [T0 + dt.timedelta(seconds=r[0]) for r in rows]
+        pq.write_table(pa.table(list(cols) + [ts], schema=schema), os.path.join(folder, name))
+        os.utime(os.path.join(folder, name), (mtime, mtime))
+
+    def run_once():
+        src = spark.readStream.schema(LOG_APPEND_SCHEMA).parquet(folder)
+        q = (follow_lines(src).writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True)
+             .foreachBatch(lambda d, i: write_batch(d, out, i)).start())
+        run(q)
+        return sorted((r.file_id, r.line_no, bytes(r.body)) for r in spark.read.parquet(out).collect())
+
+    land_writes("a.parquet", [writes[0], writes[2], writes[5]], 1_000)  # write 2 is still missing
+    assert run_once() == [(10, 1, b"alpha"), (11, 1, b"new file")]
+    land_writes("b.parquet", [writes[1], writes[3], writes[4], writes[6]], 2_000)
+    got = run_once()
+    assert got == [(10, 1, b"alpha"), (10, 2, "beta é".encode()), (10, 3, b"gamma"), (10, 4, b"delta"),
+                   (11, 1, b"new file")]
+    pos = {r.file_id: r.next_pos for r in saved_positions(spark, ckpt).collect()}
+    assert pos == {10: 34, 11: 9}
