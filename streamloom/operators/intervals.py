@@ -2,40 +2,36 @@
 
 Structured Streaming runs no micro-batch while a source is idle, so a report
 that must show "0 events" for quiet intervals is computed from the stored
-arrival time: count per interval index, then fill every index between a
-group's first and last interval.  The filled indices are generated in bounded
-chunks (``sequence`` arrays of at most ``chunk`` elements, one per row), so no
-single row or task holds a whole time range, and no cross join is needed.
+arrival time: count per interval index, then add every missing index between
+a group's first and last interval.
+
+The fill is one pass over the per-interval counts (one row per non-empty
+interval, so its size follows the time range, not the event volume): each
+row looks at the next non-empty interval of its group and emits the idle ones
+in between.  The events are scanned once and no cross join is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamloom.functions.time import interval_index, interval_start
 
-DEFAULT_CHUNK = 4096
-
-
-def _floor_div(c, d: int):
-    return ((c - F.pmod(c, F.lit(d))) / F.lit(d)).cast("long")
-
 
-def fill_index_gaps(counts: DataFrame, keys: list[str], k_col: str = "k", n_col: str = "n",
-                    chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def fill_index_gaps(counts: DataFrame, keys: list[str], k_col: str = "k", n_col: str = "n") -> DataFrame:
     """Given counts per (keys, k), return one row per (keys, k) for every k
     from the group's smallest to its largest, with ``n`` = 0 where absent."""
-    bounds = counts.groupBy(*keys).agg(F.min(k_col).alias("_lo"), F.max(k_col).alias("_hi"))
-    chunks = bounds.select(
-        *keys, "_lo", "_hi",
-        F.explode(F.sequence(_floor_div(F.col("_lo"), chunk), _floor_div(F.col("_hi"), chunk))).alias("_c"),
-    ).repartition(*keys, "_c")
-    lo = F.greatest(F.col("_c") * F.lit(chunk), F.col("_lo"))
-    hi = F.least(F.col("_c") * F.lit(chunk) + F.lit(chunk - 1), F.col("_hi"))
-    slots = chunks.select(*keys, F.explode(F.sequence(lo, hi)).alias(k_col), F.lit(0).cast("long").alias(n_col))
-    present = counts.select(*keys, k_col, F.col(n_col).cast("long").alias(n_col))
-    return slots.unionByName(present).groupBy(*keys, k_col).agg(F.sum(n_col).alias(n_col))
+    nxt = F.lead(k_col).over(Window.partitionBy(*keys).orderBy(k_col))
+    step = counts.select(*keys, F.col(k_col), F.col(n_col).cast("long").alias(n_col), nxt.alias("_next"))
+    k = F.col(k_col)
+    idle = F.when(F.col("_next") > k + 1, F.sequence(k + 1, F.col("_next") - 1)).otherwise(F.array().cast("array<bigint>"))
+    rows = F.concat(
+        F.array(F.struct(k.alias("k"), F.col(n_col).alias("n"))),
+        F.transform(idle, lambda x: F.struct(x.alias("k"), F.lit(0).cast("long").alias("n"))),
+    )
+    return step.select(*keys, F.explode(rows).alias("_r")).select(
+        *keys, F.col("_r.k").alias(k_col), F.col("_r.n").alias(n_col))
 
 
 def interval_counts(events: DataFrame, ts_col: str, seconds, keys: list[str] | None = None,
