@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,30 +55,28 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Operators that run Python on executors (pandas UDFs, stateful
-    ``applyInPandasWithState``) reference functions of this package.  The
-    package is zipped into the shared work folder and added with
-    ``addPyFile``, which is what ``--py-files`` does at submit time.
+    Operators that run Python on executors reference functions of this
+    package.  It is zipped on the driver, and Spark's own file server hands the
+    zip to every executor, as ``--py-files`` does at submit time.  The zip stays
+    until the driver exits, since executors that join later fetch it too.
     """
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(fresh_dir(spark, "pyfiles"), "streamloom.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.TemporaryDirectory(prefix="streamloom-")
+    target = os.path.join(folder.name, "streamloom.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, _, files in os.walk(package):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
+    _SHIPPED[sc.applicationId] = folder
