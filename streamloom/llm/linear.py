@@ -26,7 +26,10 @@ def _descend(x: np.ndarray, slope: Callable, smooth: float, ridge: float, steps:
     x = np.ascontiguousarray(x, np.float32)
     n, d = x.shape
     w = v = np.zeros(d + 1, np.float32)
-    bound = smooth * (np.linalg.norm(x, ord="fro") ** 2 / n + 1) + ridge
+    top = np.ones(d, np.float32)
+    for _ in range(10):  # power iteration: the largest eigenvalue of the second moments
+        top = (x @ (top / np.linalg.norm(top))) @ x / n
+    bound = smooth * 1.2 * (np.linalg.norm(top) + 1) + ridge
     for t in range(steps):
         g = (slope(x @ v[:d] + v[d]) / n).astype(np.float32)
         new = v - np.append(g @ x + ridge * v[:d], g.sum()) / np.float32(bound)
@@ -40,7 +43,7 @@ def fit_svm(x: np.ndarray, side: np.ndarray, ridge: float = 1e-4, steps: int = 2
     return _descend(x, lambda m: -2 * side * np.maximum(0, 1 - side * m), 2, ridge, steps)
 
 
-def fit_logistic(x: np.ndarray, chance: np.ndarray, ridge: float = 1e-4, steps: int = 600) -> tuple[np.ndarray, float]:
+def fit_logistic(x: np.ndarray, chance: np.ndarray, ridge: float = 1e-5, steps: int = 1000) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model fitted to soft labels between 0 and 1."""
     return _descend(x, lambda m: sigmoid(m) - chance, 0.25, ridge, steps)
 
