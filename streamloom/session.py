@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "streamloom") -> SparkSession:
@@ -55,6 +55,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared checkpoint folder, so that losing an executor loses none."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint()
+
+
 _SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 
 
