@@ -37,6 +37,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
+def vocabulary_file(tokenizer_dir: str | None = None) -> str:
+    """The rank file for many languages in a folder of vocabularies, by default that in TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Parts of a partition with about BLOCK_BYTES of text, each with a key made from its document ids and their order."""
     for batch in batches:
@@ -158,14 +163,10 @@ def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
 def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     ship_package(spark)
-    return token_digests(read_table(spark, base_dir, "documents"), tokenizer_dir)
-
-
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return encode(docs, ranks).select(
+    ranks = read_ranks(vocabulary_file(tokenizer_dir))
+    return encode(read_table(spark, base_dir, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(docs.sparkSession, F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2(decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )

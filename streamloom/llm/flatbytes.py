@@ -54,11 +54,12 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 class SpanHasher:
-    """Hashes of any spans of a byte buffer from one prefix sum (polynomial, modulo 2**64)."""
+    """Hashes of any spans of bytes or whole numbers from one prefix sum (polynomial, modulo 2**64)."""
 
     def __init__(self, data: np.ndarray):
+        code = _BYTE_CODE[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(1))
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODE[data] * _powers(_BASE, len(data)), out=self._sums[1:])
+        np.cumsum(code * _powers(_BASE, len(data)), out=self._sums[1:])
         self._back = _powers(_INVERSE, len(data) + 1)
 
     def spans(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:

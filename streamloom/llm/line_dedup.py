@@ -37,12 +37,13 @@ def _runs(dropped: Column, n_lines: Column) -> Column:
 def keep_bitmaps(docs: DataFrame, min_chars: int = 10, lanes: int = 16) -> DataFrame:
     """For each document that loses lines: doc_id, n_dropped, and ``keep``, the runs of lines that stay.
 
-    ``docs`` has doc_id and text; doc_id is unique.  Lines are compared without
+    ``docs`` has doc_id and text.  A row that is stored twice counts once, and rows
+    without an id lose nothing.  Lines are compared without
     white space at their ends and with A-Z in lower case; those shorter than
     ``min_chars`` always stay.  Repeats within the first document stay too.
     """
     every = lines_of(F.col("text"))
-    lines = docs.select("doc_id", F.size(every).alias("n_lines"), every.alias("every")).select(
+    lines = docs.where("doc_id is not null").select("doc_id", F.size(every).alias("n_lines"), every.alias("every")).select(
         "doc_id", "n_lines", F.posexplode("every").alias("position", "line"))
     key = F.trim(F.col("line"), F.lit(SPACE))
     hashed = (
@@ -63,8 +64,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10, lanes: int = 16) -> DataF
     return (
         rows.withColumn("dropped", F.col("dropped") | repeated)
         .where("dropped")
-        .groupBy("doc_id", "n_lines")
-        .agg(F.array_sort(F.collect_list("position")).alias("gone"))
+        .groupBy("doc_id")
+        .agg(F.max("n_lines").alias("n_lines"), F.array_sort(F.collect_set("position")).alias("gone"))
         .select("doc_id", F.size("gone").cast("long").alias("n_dropped"), _runs(F.col("gone"), F.col("n_lines")).alias("keep"))
     )
 

@@ -187,9 +187,11 @@ def duplicate_groups(docs: DataFrame, percent: int = 85, width: int = 4) -> Data
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, for each row of ``docs``.
 
     ``docs`` (doc_id, text) is a stored or checkpointed table; it is read more
-    than once.  Texts without a word have no shingles and no links.  A family of
+    than once.  Texts without a word have no shingles and no links, and rows
+    without an id are left out.  A family of
     more than FAMILY_BLOCK sets is joined in pairs of blocks by as many tasks.
     """
+    docs = docs.where("doc_id is not null")
     sizes = checkpointed(set_sizes(docs, width))
     copies = sizes.where("n > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("first_id"))
     sets = copies.select(F.col("first_id").alias("doc_id"))
