@@ -7,6 +7,7 @@ documents in a few passes, without a Python object per word.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,12 +48,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+@functools.lru_cache(maxsize=2)
+def _powers_up_to(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
-    out[:1] = 1
+    out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    return _powers_up_to(int(base), 1 << n.bit_length())[:n]
+
+
 class SpanHasher:
     """Hashes of any spans of bytes or whole numbers from one prefix sum (polynomial, modulo 2**64)."""
 

@@ -28,19 +28,27 @@ from streamloom.llm.flatbytes import SpanHasher, flatten, mix, slices, word_span
 from streamloom.session import checkpointed, ship_package
 from streamloom.sources.tables import read_table
 
-BATCH_BYTES = 8 << 20
-FAMILY_BLOCK = 4096
+BATCH_BYTES = 1 << 20
+BLOCK_SHINGLES = 500_000
 SAMPLED = 0.2
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _IS_WORD = np.array([b not in b"\x20\x09\x0a\x0b\x0c\x0d" for b in range(256)])
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all texts, by text and hash, and the n + 1 bounds of the texts.
 
     A text with fewer words than ``width`` has its whole word sequence as one shingle.
     """
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    parts = [_shingle_sets(p.column(0), width) for p in slices(pa.record_batch([texts], ["text"]), "text", BATCH_BYTES)]
+    sizes = [np.zeros(1, np.int64), *(np.diff(bounds) for _, bounds in parts)]
+    return np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in parts)]), np.cumsum(np.concatenate(sizes))
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flatten(texts)
     data = _LOWER[data]
     start, stop, text = word_spans(data, bounds, _IS_WORD)
@@ -48,16 +56,21 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     n_words = np.bincount(text, minlength=len(texts))
     first = np.cumsum(n_words) - n_words
     room = np.minimum(n_words, width)[text]  # words of the shingle that starts at a word
-    begins = (np.arange(len(word)) - first[text] <= n_words[text] - room)
-    at = np.flatnonzero(begins)
-    shingle = room[at].astype(np.uint64)
+    at = np.flatnonzero(np.arange(len(word)) - first[text] <= n_words[text] - room)
+    room, text = room[at], text[at]
+    shingle = room.astype(np.uint64)
     for k in range(width):
-        more = room[at] > k
-        shingle[more] = mix(shingle[more] * np.uint64(31) + word[at[more] + k])
-    order = np.lexsort((shingle, text[at]))
-    shingle, text = shingle[order], text[at][order]
+        if (room > k).all():
+            shingle = mix(shingle * np.uint64(31) + word[at + k])
+        else:
+            more = room > k
+            shingle[more] = mix(shingle[more] * np.uint64(31) + word[at[more] + k])
+    # one sort by text, then hash: the text's number takes the place of the hash's last bits
+    bits = len(texts).bit_length()
+    order = np.argsort(text.astype(np.uint64) << np.uint64(64 - bits) | shingle >> np.uint64(bits))
+    shingle, text = shingle[order], text[order]
     new = np.ones(len(order), bool)
-    new[1:] = (np.diff(text) != 0) | (shingle[1:] != shingle[:-1])
+    new[1:] = (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1])
     return shingle[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
@@ -120,18 +133,19 @@ def sampled_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def families(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id and family for every document of ``sets`` that may have a partner among them."""
     sampled = sampled_shingles(docs, width, percent)
-    shared = sampled.groupBy("shingle").agg(F.count("*").alias("df"), F.min("doc_id").alias("hub")).where("df > 1")
+    shared = sampled.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     own = Window.partitionBy("doc_id")
-    rare = (
+    rare = checkpointed(
         sampled.join(shared, "shingle")
         .withColumn("rank", F.row_number().over(own.orderBy("df", "shingle")))
         .withColumn("looked_at", F.col("spare") + F.count("*").over(own))
         .where("rank <= looked_at")
+        .select("shingle", "doc_id")
+        .join(sets, "doc_id", "left_semi")
     )
-    pairs = checkpointed(rare.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct())
-    linked = connected_components(pairs)
-    return linked.join(sets.select(F.col("doc_id").alias("node")), "node", "left_semi").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    first = rare.groupBy("shingle").agg(F.min("doc_id").alias("b"))
+    linked = connected_components(rare.join(first, "shingle").select(F.col("doc_id").alias("a"), "b"))
+    return linked.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
 class Groups:
@@ -155,12 +169,13 @@ def join_sets(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndar
     n = np.diff(bounds)
     by_size = np.argsort(n, kind="stable")
     size = n[by_size]
-    names, number = np.unique(shingles, return_inverse=True)
-    sets = [number[bounds[i] : bounds[i + 1]] for i in by_size]
-    position = np.repeat(np.arange(len(sets)), size)
-    flat = np.concatenate(sets) if sets else number
-    order = np.argsort(flat, kind="stable")
-    lists = np.split(position[order], np.cumsum(np.bincount(flat, minlength=len(names)))[:-1])
+    _, number, held = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = held > 1  # a shingle of one set tells nothing about others
+    number = np.where(shared, np.cumsum(shared) - 1, -1)[number]
+    sets = [own[own >= 0] for own in (number[bounds[i] : bounds[i + 1]] for i in by_size)]
+    position = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    order = np.argsort(np.concatenate([number[:0], *sets]), kind="stable")
+    lists = np.split(position[order], np.cumsum(held[shared])[:-1])
     groups, overlap, before = Groups(len(n)), np.zeros(len(n), np.int64), np.zeros(0, np.int64)
     smallest = np.searchsorted(size, -(-size * percent // 100))  # sets before it are too small to match
 
@@ -189,14 +204,15 @@ def duplicate_groups(docs: DataFrame, percent: int = 85, width: int = 4) -> Data
     ``docs`` (doc_id, text) is a stored or checkpointed table; it is read more
     than once.  Texts without a word have no shingles and no links, and rows
     without an id are left out.  A family of
-    more than FAMILY_BLOCK sets is joined in pairs of blocks by as many tasks.
+    more than BLOCK_SHINGLES shingles is joined in pairs of blocks by as many tasks.
     """
     docs = docs.where("doc_id is not null")
     sizes = checkpointed(set_sizes(docs, width))
     copies = sizes.where("n > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("first_id"))
     sets = copies.select(F.col("first_id").alias("doc_id"))
     member = checkpointed(families(docs, sets, width, percent))
-    blocks = member.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).cast("int").alias("blocks")).where("blocks > 0")
+    blocks = member.join(sizes.select("doc_id", "n"), "doc_id").groupBy("family").agg(
+        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = member.join(blocks, "family").select(
         "doc_id", "family", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
