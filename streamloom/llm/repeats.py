@@ -30,8 +30,8 @@ from streamloom.sources.tables import read_table
 
 LENGTH = 100
 ANCHOR = 32
-BATCH_BYTES = 4 << 20
-SHARD_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
+SHARD_BYTES = 1 << 20
 STRETCH = "key long, content long, doc_id long, start int, n int"
 STRETCH_NAMES = ["key", "content", "doc_id", "start", "n"]
 
@@ -113,12 +113,14 @@ def compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield pa.record_batch([pa.array(c[rows]) for c in (key, doc, start, n)], ["key", "doc_id", "start", "n"])
 
 
-@F.arrow_udf(T.BinaryType())
-def cut_out(text: pa.Array, start: pa.Array, n: pa.Array) -> pa.Array:
-    """The bytes of n strings of LENGTH bytes, from the first start on."""
+@F.arrow_udf(T.ArrayType(T.BinaryType()))
+def cut_out(text: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
+    """The bytes of each stretch: n strings of LENGTH bytes, from its first start on."""
     data, bounds = flatten(text)
-    first = bounds[:-1] + start.to_numpy()
-    return pa.array([data[a : a + k].tobytes() for a, k in zip(first, n.to_numpy() + LENGTH - 1)], pa.binary())
+    owner = np.repeat(np.arange(len(text)), starts.value_lengths().to_numpy())
+    first = bounds[owner] + starts.flatten().to_numpy()
+    cut = pa.array([data[a:b].tobytes() for a, b in zip(first, first + sizes.flatten().to_numpy() + LENGTH - 1)], pa.binary())
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(starts.value_lengths().to_numpy())).astype(np.int32), cut)
 
 
 def repeated_starts(stretches: pa.Table) -> pa.Table:
@@ -183,8 +185,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     compared = checkpointed(
         docs.select("doc_id", "text").mapInArrow(find_stretches, STRETCH).repartition("key")
         .mapInArrow(compare_stretches, "key long, doc_id long, start int, n int"))
-    mixed = docs.select("doc_id", "text").join(compared.where("n > 0"), "doc_id").select(
-        "key", "doc_id", "start", "n", cut_out("text", "start", "n").alias("bytes"))
+    mixed = compared.where("n > 0").distinct().groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "n")).alias("own"))
+    mixed = docs.select("doc_id", "text").join(mixed, "doc_id").select(
+        "doc_id", F.explode(F.arrays_zip("own", cut_out("text", "own.start", "own.n").alias("bytes"))).alias("stretch"))
+    mixed = mixed.select("doc_id", "stretch.own.*", "stretch.bytes")
     sorted_out = mixed.repartition("key").sortWithinPartitions("key").mapInArrow(sort_shards, "doc_id long, start int, n int")
     return compared.where("n < 0").select("doc_id", "start", (-F.col("n")).alias("n")).union(sorted_out)
 
@@ -193,26 +197,30 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())]))
 def remove(text: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
     """The bytes of each text that no repeated string covers, and how many bytes and runs go."""
-    data, bounds = flatten(text)
-    change = np.zeros(len(data) + 1, np.int64)
-    owner = np.repeat(np.arange(len(text)), starts.value_lengths().fill_null(0).to_numpy())
-    first = bounds[owner] + starts.flatten().to_numpy()
-    np.add.at(change, first, 1)
-    np.add.at(change, first + sizes.flatten().to_numpy() + LENGTH - 1, -1)
-    gone = np.cumsum(change)[:-1] > 0
-    total = np.append(0, np.cumsum(gone))
-    begins = gone & ~np.append(False, gone[:-1])
-    edges = bounds[:-1][bounds[:-1] < len(data)]
-    begins[edges] = gone[edges]
-    runs = np.append(0, np.cumsum(begins))
-    left = np.arange(len(data) + 1) - total
-    kept = pa.Array.from_buffers(
-        pa.binary(), len(text), [None, pa.py_buffer(left[bounds].astype(np.int32)), pa.py_buffer(data[~gone].tobytes())])
-    return pa.StructArray.from_arrays([kept, pa.array(np.diff(total[bounds])), pa.array(np.diff(runs[bounds]))], ["kept", "n_removed", "n_spans"])
+    kept, removed, spans = [], [], []
+    for t, first, n in zip(text.cast(pa.binary()), starts, sizes):
+        data = t.as_py() or b""
+        cuts = [0]
+        if first.is_valid:
+            first, n = first.values.to_numpy(), n.values.to_numpy()
+            order = np.argsort(first)
+            first, stop = first[order], np.maximum.accumulate((first + n + LENGTH - 1)[order])
+            new = np.append(True, first[1:] > stop[:-1])
+            cuts += np.stack([first[new], stop[np.append(new[1:], True)]], 1).ravel().tolist()
+        cuts.append(len(data))
+        kept.append(b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
+        removed.append(len(data) - len(kept[-1]))
+        spans.append(len(cuts) // 2 - 1)
+    return pa.StructArray.from_arrays(
+        [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, text, and ``left``: the bytes kept, n_removed and n_spans (runs removed)."""
+    """doc_id, text, and ``left``: the bytes kept, n_removed and n_spans (runs removed).
+
+    Texts are shuffled by document once: both joins with them read the same exchange.
+    """
+    docs = docs.where("doc_id is not null")
     passages = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("sizes"))
     return docs.select("doc_id", "text").join(passages, "doc_id", "left").select(
         "doc_id", "text", remove("text", "starts", "sizes").alias("left"))
