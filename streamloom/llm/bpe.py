@@ -90,24 +90,28 @@ def piece_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             pa.schema({"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32()), "numbers": pa.binary()}))
 
 
-def reassemble(sequences: pa.Table, pieces: pa.Table) -> pa.Table:
-    """Token ids of the texts of one block, by position."""
-    pieces = pieces.sort_by("n").combine_chunks()
-    ids = pieces["ids"].combine_chunks() if pieces.num_rows else pa.array([], pa.list_(pa.int32()))
-    start = ids.offsets.to_numpy()
-    token, size = ids.values.to_numpy(), np.diff(start)
+def reassemble(sequences: pa.Table, pieces: pa.Table, packed: type) -> pa.Table:
+    """Token ids of the texts of one block, by position; packed is the number type in which pieces hold theirs."""
+    number_of = pieces["n"].to_numpy()
+    in_order = np.argsort(number_of)
+    ids = pieces["ids"].combine_chunks() if pieces.num_rows else pa.array([], pa.binary())
+    token = np.frombuffer(ids.buffers()[2] or b"", packed)
+    bounds = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset : ids.offset + len(ids) + 1] // token.itemsize
+    start, size = bounds[:-1][in_order], np.diff(bounds)[in_order]
     out = []
     for row in sequences.to_pylist():  # a block that is stored twice has two rows
         planes = np.frombuffer(zstandard.decompress(row["numbers"]), np.uint8).reshape(4, -1)
         number = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
-        sizes = size[number]
-        ends = np.cumsum(sizes)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[number] - ends + sizes, sizes)
-        texts = np.append(0, ends)[np.append(0, np.cumsum(row["lengths"]))]
+        ends = np.append(0, np.cumsum(size[number], dtype=np.int64))
+        texts = ends[np.append(0, np.cumsum(row["lengths"]))]
+        tokens = np.empty(ends[-1], np.int32)
+        for a in range(0, len(number), 1 << 19):  # in parts, to keep the index arrays small
+            own = number[a : a + (1 << 19)]
+            first, last = ends[a], ends[a + len(own)]
+            at = np.arange(first, last) + np.repeat(start[own] - ends[a : a + len(own)], size[own])
+            tokens[first:last] = token[at]
         out.append(pa.table([
-            pa.array(row["doc_ids"], pa.int64()),
-            pa.ListArray.from_arrays(pa.array(texts, pa.int32()), pa.array(token[at], pa.int32())),
-        ], ["doc_id", "ids"]))
+            pa.array(row["doc_ids"], pa.int64()), pa.ListArray.from_arrays(pa.array(texts, pa.int32()), pa.array(tokens))], ["doc_id", "ids"]))
     return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
 
 
@@ -121,25 +125,28 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)  # a vocabulary has a fixed size
 
+    packed = np.uint16 if max(ranks.values()) < 1 << 16 else np.uint32
+
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
         for batch in batches:
             ids = []
             for piece in batch.column("piece").to_pylist():
                 if (found := known.get(piece)) is None:
-                    known[piece] = found = encoding.encode_ordinary(piece)
+                    known[piece] = found = np.array(encoding.encode_ordinary(piece), packed).tobytes()
                 ids.append(found)
-            yield pa.record_batch([batch.column("block"), batch.column("n"), pa.array(ids, pa.list_(pa.int32()))], ["block", "n", "ids"])
+            yield pa.record_batch([batch.column("block"), batch.column("n"), pa.array(ids, pa.binary())], ["block", "n", "ids"])
 
     texts = docs.select("doc_id", "text")
     pieces = (
         texts.mapInArrow(distinct_pieces, "piece string, block long, n int")
         .repartition("piece")
-        .mapInArrow(encode_pieces, "block long, n int, ids array<int>")
+        .mapInArrow(encode_pieces, "block long, n int, ids binary")
     )
     sequences = texts.mapInArrow(piece_sequences, "block long, doc_ids array<long>, lengths array<int>, numbers binary")
-    return sequences.groupBy("block").cogroup(pieces.groupBy("block")).applyInArrow(reassemble, "doc_id long, ids array<int>")
+    return sequences.groupBy("block").cogroup(pieces.groupBy("block")).applyInArrow(
+        lambda own, found: reassemble(own, found, packed), "doc_id long, ids array<int>")
 
 
 def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
