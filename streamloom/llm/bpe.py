@@ -59,35 +59,38 @@ class Numbers(dict):
         return n
 
 
-def number_pieces(part: pa.RecordBatch) -> tuple[Numbers, list[np.ndarray]]:
-    """The distinct pieces of a block, and each text as a sequence of their numbers."""
-    numbers, texts = Numbers(), []
+def number_pieces(part: pa.RecordBatch, numbers: Numbers) -> Iterator[np.ndarray]:
+    """Each text of a block as a sequence of the numbers of its pieces."""
     for text in part.column("text"):
         text = text.as_py() or ""
         # the library itself splits texts with characters on which Unicode versions differ
         pieces = split(text) if is_settled(text) else [text]
-        texts.append(np.fromiter(map(numbers.__getitem__, pieces), np.uint32, len(pieces)))
-    return numbers, texts
+        yield np.fromiter(map(numbers.__getitem__, pieces), np.uint32, len(pieces))
 
 
 def distinct_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for key, part in blocks(batches):
-        numbers, _ = number_pieces(part)
+        numbers = Numbers()
+        for _ in number_pieces(part, numbers):
+            pass
         n = len(numbers)
         yield pa.record_batch(
             [pa.array(list(numbers), pa.string()), pa.array(np.full(n, key)), pa.array(np.arange(n, dtype=np.int32))],
             ["piece", "block", "n"])
+        pa.default_memory_pool().release_unused()
 
 
 def piece_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each block; the bytes of the numbers are laid out by place, which packs them to a third."""
     for key, part in blocks(batches):
-        _, texts = number_pieces(part)
+        texts = list(number_pieces(part, Numbers()))
         planes = np.concatenate(texts).view(np.uint8).reshape(-1, 4).T
-        packed = zstandard.compress(np.ascontiguousarray(planes), 1)
+        packed = zstandard.compress(np.ascontiguousarray(planes), 3)
         yield pa.RecordBatch.from_pylist(
             [{"block": key, "doc_ids": part.column("doc_id").to_pylist(), "lengths": [len(t) for t in texts], "numbers": packed}],
             pa.schema({"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32()), "numbers": pa.binary()}))
+        del texts, planes, packed
+        pa.default_memory_pool().release_unused()
 
 
 def reassemble(sequences: pa.Table, pieces: pa.Table, packed: type) -> pa.Table:
@@ -102,6 +105,7 @@ def reassemble(sequences: pa.Table, pieces: pa.Table, packed: type) -> pa.Table:
     for row in sequences.to_pylist():  # a block that is stored twice has two rows
         planes = np.frombuffer(zstandard.decompress(row["numbers"]), np.uint8).reshape(4, -1)
         number = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+        del planes
         ends = np.append(0, np.cumsum(size[number], dtype=np.int64))
         texts = ends[np.append(0, np.cumsum(row["lengths"]))]
         tokens = np.empty(ends[-1], np.int32)
@@ -112,7 +116,8 @@ def reassemble(sequences: pa.Table, pieces: pa.Table, packed: type) -> pa.Table:
             tokens[first:last] = token[at]
         out.append(pa.table([
             pa.array(row["doc_ids"], pa.int64()), pa.ListArray.from_arrays(pa.array(texts, pa.int32()), pa.array(tokens))], ["doc_id", "ids"]))
-    return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
+    schema = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
+    return pa.Table.from_batches([b for t in out for b in t.cast(schema).to_batches(max_chunksize=512)], schema)  # small messages
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -158,6 +163,7 @@ def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("binary")
     def join(column: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         tokens = shared.value.take(column.flatten())
         bounds = np.append(0, np.cumsum(column.value_lengths().fill_null(0).to_numpy()))
         _, offsets, data = tokens.buffers()
