@@ -135,22 +135,23 @@ class ToxicityModel:
         return sigmoid(margin + self.bias)
 
 
-def train_toxicity_model(labelled: DataFrame, per_class: int = 2000, min_texts: int = 4,
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 2000, min_texts: int = 4,
                          min_share: float = 0.03, min_lift: float = 50.0, max_voters: int = 1000) -> ToxicityModel:
     """Build the model from at most ``per_class`` whole texts of each class.
 
-    ``labelled`` has doc_id, text and toxic (0 or 1).  Rows without a text or
-    label teach nothing.
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1).  Rows without a
+    text or label teach nothing.  The sample is drawn from the labels alone, and
+    is small enough to go to the texts.
     """
-    known = labelled.where(F.col("toxic").isin(0, 1))
+    known = labels.where(F.col("toxic").isin(0, 1))
     chosen = bounded_sample(known.select("doc_id", "toxic"), F.col("toxic"), per_class, "doc_id")
     sample = (
-        labelled.where(F.col("text").isNotNull())
+        docs.where(F.col("text").isNotNull())
         .select("doc_id", F.lower("text").alias("text"))
         .join(F.broadcast(chosen.select("doc_id", F.col("toxic").cast("long").alias("toxic"))), "doc_id")
     )
     rows = sample.select("text", "toxic").dropDuplicates(["text"]).toArrow()  # bounded by per_class
-    held = labelled.sparkSession.createDataFrame(rows)
+    held = docs.sparkSession.createDataFrame(rows)
     voters = Voters(find_voters(held, min_texts, min_share, min_lift, max_voters))
     return ToxicityModel(voters, rows["text"], float(np.mean(rows["toxic"].to_numpy())))
 
@@ -174,7 +175,7 @@ def document_toxicity(spark: SparkSession, base_dir: str, threshold: float = 0.7
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity_model(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    model = train_toxicity_model(docs.where(~held_out), labels.where(~held_out))
     return docs.select(
         "doc_id", held_out.alias("held_out"), toxicity(spark, F.col("text"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
