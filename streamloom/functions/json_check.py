@@ -8,6 +8,7 @@ non-standard constants rejected.  It runs only on the rows that need it.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
@@ -18,7 +19,28 @@ def _reject_constant(name):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+# numbers stay text: their length is no reason to reject them
+_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_int=str, parse_float=str)
+_PART = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]|[^"\[\]{}]+|"', re.S)
+
+
+def _decode_deep(text: str) -> object:
+    """Check JSON of any depth: each object or array is decoded by itself once its own members are."""
+    levels, outer = [[]], None
+    for part in _PART.findall(text):
+        if part in "[{":
+            levels.append([part])
+        elif part in "]}":
+            inner = levels.pop()
+            outer = _DECODER.decode("".join([*inner, part]))
+            if not levels:
+                raise ValueError("a bracket closes that was never opened")
+            levels[-1].append("0")
+        else:
+            levels[-1].append(part)
+    if len(levels) > 1 or "".join(levels[0]).strip(" \t\n\r") != "0":
+        raise ValueError("not one object or array")
+    return outer
 
 
 def is_json_object_bytes(b) -> bool:
@@ -28,8 +50,11 @@ def is_json_object_bytes(b) -> bool:
         return False
     try:
         text = bytes(b).decode("utf-8")
-        return isinstance(_DECODER.decode(text), dict)
-    except (UnicodeDecodeError, ValueError, RecursionError):
+        try:
+            return isinstance(_DECODER.decode(text), dict)
+        except RecursionError:
+            return isinstance(_decode_deep(text), dict)
+    except (UnicodeDecodeError, ValueError):
         return False
 
 

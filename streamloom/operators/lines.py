@@ -37,7 +37,7 @@ def distinct_writes(appends: DataFrame) -> DataFrame:
 
 
 def _split_writes(appends: DataFrame) -> DataFrame:
-    w = distinct_writes(appends).select(
+    w = distinct_writes(appends.where(F.octet_length("data") > 0)).select(
         "path", "file_id", "position", "written_at",
         F.decode("data", LATIN1).alias("t"), F.octet_length("data").alias("len"))
     edges = w.select("file_id", "position", "len", "written_at",
@@ -52,7 +52,9 @@ def _split_writes(appends: DataFrame) -> DataFrame:
     # an LF that completes a CR ending the previous write is part of that terminator
     skip_lf = (F.col("prev_last") == "\r") & F.col("t").startswith("\n")
     t2 = F.when(skip_lf, F.expr("substring(t, 2)")).otherwise(F.col("t"))
-    starts_line = (F.col("position") == 0) | F.col("prev_last").isin("\n", "\r")
+    hole = F.raise_error(F.concat(F.lit("no write ends at position "), F.col("position"), F.lit(" of file "), F.col("file_id")))
+    starts_line = F.when((F.col("position") > 0) & F.col("prev_last").isNull(), hole.cast("boolean")).otherwise(
+        (F.col("position") == 0) | F.col("prev_last").isin("\n", "\r"))
     split_crlf = t2.endswith("\r") & (F.col("next_first") == "\n")
     return j.select(
         "path", "file_id", "position", "len", "written_at", "next_ts",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamloom.operators.sizing import broadcast_if_small
 
 PARTITION_KEY = ["group_id", "topic", "partition"]
 
@@ -75,7 +74,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     pos = latest_positions(commits).drop("committed_at")
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end_offset"))
     hits = (records.select("topic", "partition", "offset")
-            .join(broadcast_if_small(pos), ["topic", "partition"])
+            .join((pos), ["topic", "partition"])
             .where(F.col("offset") >= F.col("position"))
             .groupBy(*PARTITION_KEY).agg(F.count(F.lit(1)).alias("lag")))
     return (pos.join(ends, ["topic", "partition"], "left")

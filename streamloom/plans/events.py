@@ -18,7 +18,6 @@ from streamloom.operators.landing import (
     require_endpoints,
 )
 from streamloom.operators.records import with_listing_copies
-from streamloom.operators.sizing import broadcast_if_small
 from streamloom.sources.tables import read_table
 
 PUSH_ENDPOINTS = {"collector-a": None, "collector-b": None, "relay-c": None}
@@ -72,7 +71,7 @@ SELECT make_timestamp(s.k * 10000000) AS interval_start, coalesce(c.n, 0) AS n F
 
 def endpoint_interval_counts(spark: SparkSession, base_dir: str, default_seconds: int = 10) -> DataFrame:
     """Events per endpoint and interval at each endpoint's configured width."""
-    reg = broadcast_if_small(read_table(spark, base_dir, "endpoint_registry")).select("endpoint", "interval_s")
+    reg = (read_table(spark, base_dir, "endpoint_registry")).select("endpoint", "interval_s")
     evs = (landed_events(_events(spark, base_dir)).join(reg, "endpoint", "left")
            .withColumn("interval_s", F.coalesce(F.col("interval_s"), F.lit(default_seconds))))
     return interval_counts(evs, "ingest_ts", "interval_s", ["endpoint"]).select("endpoint", "interval_start", "n")
@@ -170,7 +169,7 @@ SELECT file_name, endpoint, rank, rank // 5 AS batch_id FROM f
 
 
 def checkpoint_resume(spark: SparkSession, base_dir: str, endpoint: str = "collector-a",
-                      stop_before: str = "2026-03-05 00:00:00") -> DataFrame:
+                      stop_before: str = "2026-03-05T00:00:00Z") -> DataFrame:
     """Events of two runs split at a stop: run 0 reads files landed before the
     stop, run 1 resumes from the saved progress.  Batches are landed files."""
     batched = ev.file_batch_events(_events(spark, base_dir), _files(spark, base_dir), endpoint)
@@ -213,7 +212,7 @@ def dedupe_redelivered_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events that break a landing rule, with the first rule broken."""
     reasons = ev.landing_reasons(_events(spark, base_dir), _files(spark, base_dir),
-                                 broadcast_if_small(read_table(spark, base_dir, "endpoint_registry")))
+                                 (read_table(spark, base_dir, "endpoint_registry")))
     return reasons.where(F.col("reason").isNotNull()).select("endpoint", "spool_file", "ingest_ts", "body", "reason")
 
 

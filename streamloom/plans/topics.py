@@ -18,7 +18,6 @@ from streamloom.operators.records import (
     unique_names,
     with_listing_copies,
 )
-from streamloom.operators.sizing import broadcast_if_small
 from streamloom.session import ship_package
 from streamloom.sources.tables import read_table
 
@@ -35,7 +34,7 @@ def _records(spark: SparkSession, base_dir: str, topics=None) -> DataFrame:
 
 
 def _registry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return broadcast_if_small(read_table(spark, base_dir, "topic_registry"))
+    return (read_table(spark, base_dir, "topic_registry"))
 
 
 def topic_read(spark: SparkSession, base_dir: str, topic: str = "sensor.readings") -> DataFrame:

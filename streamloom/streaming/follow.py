@@ -98,7 +98,7 @@ def _make_follow(cr_grace_ms: int | None):
             for pdf in batches:
                 for pos, data, ts, p in zip(pdf["position"], pdf["data"], pdf["written_at"], pdf["path"]):
                     path = path or p
-                    if int(pos) >= next_pos:
+                    if len(data) and int(pos) >= next_pos:
                         pending.setdefault(int(pos), (bytes(data), ts))
             while next_pos in pending:
                 data, ts = pending.pop(next_pos)

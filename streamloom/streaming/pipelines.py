@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -199,16 +198,14 @@ def positions_table(commits: DataFrame, table_dir: str, checkpoint: str, trigger
     writes the next snapshot to ``table_dir/batch_id=<n>``; the newest snapshot
     is the table (``read_positions``).  The merge keeps the newest commit
     whatever the arrival order, so a replayed batch rewrites the same snapshot.
+    Only the first batch starts without a snapshot; later ones fail if theirs is gone.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         merged = latest_positions(batch)
         if batch_id > 0:
-            try:
-                previous = batch.sparkSession.read.parquet(batch_path(table_dir, batch_id - 1))
-                merged = merge_positions(previous, batch)
-            except AnalysisException:
-                pass
+            previous = batch.sparkSession.read.parquet(batch_path(table_dir, batch_id - 1))
+            merged = merge_positions(previous, batch)
         write_batch(merged, table_dir, batch_id)
 
     return _start(commits, "positions_table", checkpoint, trigger, run)
