@@ -116,9 +116,11 @@ class ToxicityModel:
 
     def __init__(self, voters: Voters, texts: pa.ChunkedArray, prior: float):
         self.voters = voters
-        text, voter = voters.votes(*flatten(texts))
-        fired = np.zeros((len(texts), len(voters.keys)))
-        fired[text, voter] = 1
+        fired, done = np.zeros((len(texts), len(voters.keys))), 0
+        for part in slices(pa.record_batch([texts.combine_chunks()], ["text"]), "text", 1 << 20):
+            text, voter = voters.votes(*flatten(part.column("text")))
+            fired[done + text, voter] = 1
+            done += part.num_rows
         x = np.column_stack([fired, *self._totals(fired.sum(1))])
         self.weights, self.bias = fit_logistic(x, label_model(fired, prior))
 
