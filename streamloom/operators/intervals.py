@@ -19,19 +19,20 @@ from pyspark.sql import functions as F
 from streamloom.functions.time import interval_index, interval_start
 
 
+#: Idle intervals are generated in arrays of at most this length, however long the gap.
+GAP_CHUNK = 10_000
+
+
 def fill_index_gaps(counts: DataFrame, keys: list[str], k_col: str = "k", n_col: str = "n") -> DataFrame:
     """Given counts per (keys, k), return one row per (keys, k) for every k
     from the group's smallest to its largest, with ``n`` = 0 where absent."""
     nxt = F.lead(k_col).over(Window.partitionBy(*keys).orderBy(k_col))
-    step = counts.select(*keys, F.col(k_col), F.col(n_col).cast("long").alias(n_col), nxt.alias("_next"))
-    k = F.col(k_col)
-    idle = F.when(F.col("_next") > k + 1, F.sequence(k + 1, F.col("_next") - 1)).otherwise(F.array().cast("array<bigint>"))
-    rows = F.concat(
-        F.array(F.struct(k.alias("k"), F.col(n_col).alias("n"))),
-        F.transform(idle, lambda x: F.struct(x.alias("k"), F.lit(0).cast("long").alias("n"))),
-    )
-    return step.select(*keys, F.explode(rows).alias("_r")).select(
-        *keys, F.col("_r.k").alias(k_col), F.col("_r.n").alias(n_col))
+    last = F.coalesce(nxt - 1, F.col(k_col))
+    chunks = counts.select(*keys, F.col(k_col).alias("_k"), F.col(n_col).cast("long").alias("_n"), last.alias("_last")).select(
+        *keys, "_k", "_n", "_last", F.explode(F.sequence("_k", "_last", F.lit(GAP_CHUNK).cast("long"))).alias("_from"))
+    slots = F.sequence("_from", F.least(F.col("_from") + GAP_CHUNK - 1, F.col("_last")))
+    return chunks.select(*keys, "_k", "_n", F.explode(slots).alias(k_col)).select(
+        *keys, k_col, F.when(F.col(k_col) == F.col("_k"), F.col("_n")).otherwise(F.lit(0).cast("long")).alias(n_col))
 
 
 def interval_counts(events: DataFrame, ts_col: str, seconds, keys: list[str] | None = None,

@@ -4,6 +4,7 @@
 import pytest
 
 from streamloom.functions.json_check import is_json_object_bytes
+from streamloom.operators.intervals import interval_counts
 from streamloom.operators.lines import decoded_lines
 from streamloom.plans import streams
 from streamloom.sources.tables import stream_table
@@ -41,3 +42,9 @@ def test_json_of_any_depth_and_number_length():
     deep = b'{"a":' * 60_000 + b"1" + b"}" * 60_000
     assert is_json_object_bytes(deep) and is_json_object_bytes(b'{"n": ' + b"9" * 5000 + b"}")
     assert not is_json_object_bytes(deep[:-1]) and not is_json_object_bytes(deep + b"}") and not is_json_object_bytes(deep[5:-1] + b"]")
+
+
+def test_a_stray_time_decades_away_fills_the_gap(spark):
+    events = spark.sql("select explode(array(timestamp'1970-01-01 00:00:00', timestamp'2026-01-01 00:00:00')) as ts")
+    filled = interval_counts(events, "ts", 60).selectExpr("count(*) as slots", "sum(n) as events").first()
+    assert (filled.slots, filled.events) == (20454 * 1440 + 1, 2)
