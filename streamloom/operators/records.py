@@ -69,22 +69,26 @@ def with_listing_copies(records: DataFrame, listings: list[str], col: str = "top
     return records.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), mult[F.col(col)]))).drop("_copy")
 
 
-def payload_health(records: DataFrame) -> DataFrame:
+def payload_health(log: DataFrame) -> DataFrame:
     """Per topic: null, empty, malformed and multi-line payloads, and sizes.
 
     Malformed means non-null bytes that are not well-formed UTF-8; multi-line
-    counts valid payloads holding LF or CR.  One partial/final aggregation.
+    counts valid payloads holding LF or CR.  Payloads are reduced to sizes and
+    flags before copies are removed, so none of them is shuffled.
     """
     v = F.col("value")
-    valid = is_utf8(v)
-    size = F.octet_length(v)
-    return records.groupBy("topic").agg(
+    valid = v.isNotNull() & is_utf8(v)
+    text = v.cast("string")
+    facts = log.select(
+        *RECORD_ID, F.octet_length(v).alias("size"), valid.alias("valid"),
+        (valid & ((F.instr(text, "\n") > 0) | (F.instr(text, "\r") > 0))).alias("multiline"))
+    size = F.col("size")
+    return distinct_records(facts).groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.count_if(v.isNull()).alias("n_null"),
+        F.count_if(size.isNull()).alias("n_null"),
         F.count_if(size == 0).alias("n_empty"),
-        F.count_if(v.isNotNull() & ~valid).alias("n_malformed"),
-        F.count_if(valid & (F.instr(F.col("value").cast("string"), "\n") > 0)
-                   | valid & (F.instr(F.col("value").cast("string"), "\r") > 0)).alias("n_multiline"),
+        F.count_if(size.isNotNull() & ~F.col("valid")).alias("n_malformed"),
+        F.count_if("multiline").alias("n_multiline"),
         F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("total_bytes"),
         F.max(size).cast("long").alias("max_bytes"),
     )

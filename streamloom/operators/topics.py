@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamloom.functions.time import interval_index, interval_start
 from streamloom.operators.intervals import interval_counts
 from streamloom.operators.ordered import previous_in_group, row_index_in_group, running_max_before
+from streamloom.operators.records import RECORD_ID, distinct_records
 
 PART = ["topic", "partition"]
 
@@ -97,15 +98,16 @@ def distinct_keys_per_hour(records: DataFrame, rsd: float | None = None) -> Data
         .select("topic", interval_start(F.col("_h"), 3600).alias("hour_start"), "n_records", "est_keys"))
 
 
-def payload_size_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def payload_size_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 95th and 99th percentile of payload byte length per topic.
 
     ``percentile_approx`` keeps a bounded summary per group (rank error about
-    1/accuracy) and returns values present in the data.
+    1/accuracy) and returns values present in the data.  Only sizes are shuffled
+    to remove copies.
     """
-    size = F.octet_length("value")
-    q = F.percentile_approx(size, [0.5, 0.95, 0.99], accuracy)
-    return (records.where(F.col("value").isNotNull()).groupBy("topic")
+    sizes = distinct_records(log.where(F.col("value").isNotNull()).select(*RECORD_ID, F.octet_length("value").alias("size")))
+    q = F.percentile_approx("size", [0.5, 0.95, 0.99], accuracy)
+    return (sizes.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
             .select("topic", "n_values", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p95", "p99"])]))
 

@@ -34,7 +34,7 @@ def _records(spark: SparkSession, base_dir: str, topics=None) -> DataFrame:
 
 
 def _registry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (read_table(spark, base_dir, "topic_registry"))
+    return read_table(spark, base_dir, "topic_registry")
 
 
 def topic_read(spark: SparkSession, base_dir: str, topic: str = "sensor.readings") -> DataFrame:
@@ -221,13 +221,13 @@ SELECT topic, CAST(rank AS INTEGER) AS rank, key, n FROM r WHERE rank <= 10
 
 def payload_health_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null, empty, malformed and multi-line payload counts and sizes per topic."""
-    return payload_health(_records(spark, base_dir))
+    return payload_health(_log(spark, base_dir))
 
 
 def malformed_payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose non-null payload is not valid UTF-8 (the quarantine side)."""
-    recs = _records(spark, base_dir)
-    return (recs.where(F.col("value").isNotNull() & ~is_utf8("value"))
+    malformed = _log(spark, base_dir).where(F.col("value").isNotNull() & ~is_utf8("value"))
+    return (distinct_records(malformed)
             .select("topic", "partition", "offset", "value", "timestamp"))
 
 
@@ -238,7 +238,7 @@ def approx_distinct_keys_per_interval(spark: SparkSession, base_dir: str) -> Dat
 
 def approx_payload_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of payload size per topic."""
-    return ops.payload_size_quantiles(_records(spark, base_dir))
+    return ops.payload_size_quantiles(_log(spark, base_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
