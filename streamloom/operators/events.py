@@ -1,13 +1,13 @@
-"""Agent-event analyses: copies, validation, silence, watermarks, previews."""
+"""Agent-event analyses: copies, validation, silence and audit traces."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamloom.functions.text import head_hex, landed_file
 from streamloom.functions.time import interval_index, interval_start
-from streamloom.operators.landing import header_identity, landing_order
+from streamloom.operators.landing import header_identity
 from streamloom.operators.ordered import previous_in_group
 
 EVENT_COLS = ["endpoint", "headers", "body", "ingest_ts"]
@@ -81,45 +81,3 @@ def audit_entries(events: DataFrame, head_bytes: int = 16) -> DataFrame:
     """A short trace per event: headers, body length, first body bytes in hex."""
     return events.select("headers", F.octet_length("body").cast("int").alias("n_bytes"),
                          head_hex("body", head_bytes).alias("head_hex"), "ingest_ts")
-
-
-def file_batch_events(events: DataFrame, spool_files: DataFrame, endpoint: str) -> DataFrame:
-    """The endpoint's landed events with ``batch_id``: their file's landing rank."""
-    files = landing_order(spool_files, endpoint).select(F.col("file_name").alias("spool_file"),
-                                                        F.col("rank").alias("batch_id"), "modified_at")
-    return events.join(files, "spool_file")
-
-
-def batch_heads(batched: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` events of each batch by (ingest_ts nulls last, body).
-
-    The window is per batch (one landed file), so its size is bounded by a
-    file, not by the endpoint.
-    """
-    w = Window.partitionBy("batch_id").orderBy(F.col("ingest_ts").asc_nulls_last(), F.col("body").asc())
-    return (batched.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-            .select("batch_id", F.col("rank").cast("int"), "ingest_ts", "body"))
-
-
-def watermarked_window_counts(events: DataFrame, spool_files: DataFrame, window_s: int = 60,
-                              delay_s: int = 600) -> DataFrame:
-    """Per endpoint stream (one landed file per batch), counts per window of
-    arrival time, without rows for windows the watermark had already closed.
-
-    The watermark seen by batch b is the largest arrival time of the stream's
-    earlier batches minus ``delay_s``; a row is dropped when its window ends at
-    or before it.  The per-batch watermark is a prefix maximum over the file
-    manifest (one row per file), joined back to the events by file.
-    """
-    files = landing_order(spool_files)
-    per_file = events.groupBy("spool_file").agg(F.max("ingest_ts").alias("_fmax"))
-    before = Window.partitionBy("endpoint").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (files.join(per_file, files["file_name"] == per_file["spool_file"], "left")
-             .select(F.col("file_name").alias("spool_file"), "rank",
-                     (F.unix_micros(F.max("_fmax").over(before)) - F.lit(delay_s * 1_000_000)).alias("_wm")))
-    k = interval_index("ingest_ts", window_s)
-    window_end_us = (k + 1) * F.lit(window_s * 1_000_000)
-    kept = (events.where(F.col("ingest_ts").isNotNull()).join(marks, "spool_file")
-            .where(F.col("_wm").isNull() | (window_end_us > F.col("_wm"))))
-    return (kept.groupBy("endpoint", k.alias("_k")).agg(F.count(F.lit(1)).alias("n"))
-            .select("endpoint", interval_start(F.col("_k"), window_s).alias("window_start"), "n"))

@@ -63,8 +63,3 @@ def header_identity(headers="headers"):
     """
     h = F.col(headers) if isinstance(headers, str) else headers
     return F.array_sort(F.map_entries(h))
-
-
-def events_per_file(events: DataFrame) -> DataFrame:
-    """Event rows per landed file, repeated rows included (map-side combined)."""
-    return events.groupBy("spool_file").agg(F.count(F.lit(1)).alias("n"))

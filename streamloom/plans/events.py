@@ -6,23 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamloom.functions.text import count_message
 from streamloom.operators import events as ev
 from streamloom.operators.intervals import interval_counts
 from streamloom.operators.landing import (
     endpoint_events,
-    events_per_file,
     file_batches,
     landed_events,
-    landing_order,
     require_endpoints,
 )
 from streamloom.operators.records import with_listing_copies
 from streamloom.sources.tables import read_table
 
-PUSH_ENDPOINTS = {"collector-a": None, "collector-b": None, "relay-c": None}
-PULL_ENDPOINTS = {"spool-d": None, "spool-e": None}
-
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "agent_events")
@@ -32,22 +26,6 @@ def _files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "spool_files")
 
 
-def push_ingest(spark: SparkSession, base_dir: str, endpoint: str = "collector-a") -> DataFrame:
-    """Events a pushed endpoint received in finished landed files, unchanged."""
-    return endpoint_events(_events(spark, base_dir), [endpoint]).select(*ev.EVENT_COLS)
-
-
-def pull_ingest(spark: SparkSession, base_dir: str, endpoint: str = "spool-d") -> DataFrame:
-    """Events buffered in a polled endpoint's spool folder (finished files only)."""
-    return endpoint_events(_events(spark, base_dir), [endpoint]).select(*ev.EVENT_COLS)
-
-
-def multi_endpoint_ingest(spark: SparkSession, base_dir: str, endpoints=None) -> DataFrame:
-    """Several endpoints side by side, each event tagged with its endpoint."""
-    endpoints = require_endpoints(endpoints if endpoints is not None else {**PUSH_ENDPOINTS, **PULL_ENDPOINTS})
-    return endpoint_events(_events(spark, base_dir), endpoints).select(*ev.EVENT_COLS)
-
-
 def stream_union(spark: SparkSession, base_dir: str, inputs=("collector-b", "spool-e", "collector-b")) -> DataFrame:
     """The union of several endpoint streams, all duplicates kept."""
     inputs = list(inputs)
@@ -77,113 +55,18 @@ def endpoint_interval_counts(spark: SparkSession, base_dir: str, default_seconds
     return interval_counts(evs, "ingest_ts", "interval_s", ["endpoint"]).select("endpoint", "interval_start", "n")
 
 
-def _interval_report(spark: SparkSession, base_dir: str, endpoints, seconds: int) -> DataFrame:
-    endpoints = require_endpoints(endpoints)
-    counts = interval_counts(endpoint_events(_events(spark, base_dir), endpoints), "ingest_ts", seconds)
-    return counts.select("interval_start", "n", count_message("n").alias("message"))
-
-
-def count_push_single(spark: SparkSession, base_dir: str, endpoint: str = "collector-a", seconds: int = 10) -> DataFrame:
-    """Every 10-second interval's event count for one pushed endpoint, with its message."""
-    return _interval_report(spark, base_dir, [endpoint], seconds)
-
-
-def count_push_multi(spark: SparkSession, base_dir: str, endpoints=None, seconds: int = 10) -> DataFrame:
-    """One total per 10-second interval over several pushed endpoints merged."""
-    return _interval_report(spark, base_dir, PUSH_ENDPOINTS if endpoints is None else endpoints, seconds)
-
-
-def count_pull_single(spark: SparkSession, base_dir: str, endpoint: str = "spool-d", seconds: int = 10) -> DataFrame:
-    """Every 10-second interval's event count for one polled endpoint."""
-    return _interval_report(spark, base_dir, [endpoint], seconds)
-
-
-def count_pull_multi(spark: SparkSession, base_dir: str, endpoints=None, seconds: int = 2) -> DataFrame:
-    """One total per 2-second interval over several polled endpoints merged."""
-    return _interval_report(spark, base_dir, PULL_ENDPOINTS if endpoints is None else endpoints, seconds)
-
-
-def _report_sql(endpoints: list[str], seconds: int) -> str:
-    names = ", ".join(f"'{e}'" for e in endpoints)
-    w = seconds * 1_000_000
-    return f"""
-WITH c AS (SELECT epoch_us(ingest_ts) // {w} AS k, count(*) AS n FROM agent_events
-           WHERE ingest_ts IS NOT NULL AND endpoint IN ({names})
-             AND NOT (spool_file LIKE '.%' OR spool_file LIKE '\\_%' ESCAPE '\\') GROUP BY k),
-s AS (SELECT unnest(generate_series(min(k), max(k))) AS k FROM c)
-SELECT make_timestamp(s.k * {w}) AS interval_start, coalesce(c.n, 0) AS n,
-       'Received ' || coalesce(c.n, 0) || ' flume events.' AS message
-FROM s LEFT JOIN c USING (k)
-"""
-
-
-COUNT_PUSH_SINGLE_SQL = _report_sql(["collector-a"], 10)
-COUNT_PUSH_MULTI_SQL = _report_sql(["collector-a", "collector-b", "relay-c"], 10)
-COUNT_PULL_SINGLE_SQL = _report_sql(["spool-d"], 10)
-COUNT_PULL_MULTI_SQL = _report_sql(["spool-d", "spool-e"], 2)
-
-
-def batch_count(spark: SparkSession, base_dir: str, endpoint: str = "collector-b") -> DataFrame:
-    """Events per micro-batch when each landed file is one batch; empty files count 0."""
-    files = landing_order(_files(spark, base_dir), endpoint)
-    counts = events_per_file(_events(spark, base_dir))
-    return (files.join(counts, files["file_name"] == counts["spool_file"], "left")
-            .select(F.col("rank").alias("batch_id"), F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
-
-
-LANDED_FILES_CTE = """
-WITH f AS (SELECT *, row_number() OVER (PARTITION BY endpoint ORDER BY modified_at, file_name) - 1 AS rank
-           FROM spool_files WHERE NOT (file_name LIKE '.%' OR file_name LIKE '\\_%' ESCAPE '\\')),
-c AS (SELECT spool_file, count(*) AS n FROM agent_events GROUP BY spool_file)
-"""
-
-BATCH_COUNT_SQL = LANDED_FILES_CTE + """
-SELECT f.rank AS batch_id, coalesce(c.n, 0) AS n FROM f LEFT JOIN c ON c.spool_file = f.file_name
-WHERE f.endpoint = 'collector-b'
-"""
-
-
-def bounded_intake(spark: SparkSession, base_dir: str, endpoint: str = "collector-a", files_per_batch: int = 2) -> DataFrame:
-    """Files and events per micro-batch when at most two landed files move per batch."""
-    files = file_batches(_files(spark, base_dir), files_per_batch, endpoint)
-    counts = events_per_file(_events(spark, base_dir))
-    return (files.join(counts, files["file_name"] == counts["spool_file"], "left")
-            .groupBy("batch_id").agg(F.count(F.lit(1)).cast("int").alias("n_files"),
-                                     F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n")))
-
-
-BOUNDED_INTAKE_SQL = LANDED_FILES_CTE + """
-SELECT f.rank // 2 AS batch_id, CAST(count(*) AS INTEGER) AS n_files, coalesce(sum(c.n), 0) AS n
-FROM f LEFT JOIN c ON c.spool_file = f.file_name WHERE f.endpoint = 'collector-a' GROUP BY 1
-"""
-
-
 def spool_batch_plan(spark: SparkSession, base_dir: str, files_per_batch: int = 5) -> DataFrame:
     """The micro-batch that will read each landed file, planned per endpoint."""
     return file_batches(_files(spark, base_dir), files_per_batch).select("file_name", "endpoint", "rank", "batch_id")
 
 
-SPOOL_BATCH_PLAN_SQL = LANDED_FILES_CTE + """
+SPOOL_BATCH_PLAN_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY endpoint ORDER BY modified_at, file_name) - 1 AS rank
+           FROM spool_files WHERE NOT (file_name LIKE '.%' OR file_name LIKE '\\_%' ESCAPE '\\'))
 SELECT file_name, endpoint, rank, rank // 5 AS batch_id FROM f
 """
 
 
-def checkpoint_resume(spark: SparkSession, base_dir: str, endpoint: str = "collector-a",
-                      stop_before: str = "2026-03-05T00:00:00Z") -> DataFrame:
-    """Events of two runs split at a stop: run 0 reads files landed before the
-    stop, run 1 resumes from the saved progress.  Batches are landed files."""
-    batched = ev.file_batch_events(_events(spark, base_dir), _files(spark, base_dir), endpoint)
-    run = F.when(F.col("modified_at") < F.to_timestamp(F.lit(stop_before)), 0).otherwise(1)
-    return batched.select(run.cast("int").alias("run_id"), "batch_id", "body", "ingest_ts")
-
-
-CHECKPOINT_RESUME_SQL = LANDED_FILES_CTE + """
-SELECT CAST(CASE WHEN f.modified_at < TIMESTAMPTZ '2026-03-05 00:00:00+00' THEN 0 ELSE 1 END AS INTEGER) AS run_id,
-       f.rank AS batch_id, e.body, e.ingest_ts
-FROM agent_events e JOIN f ON e.spool_file = f.file_name WHERE f.endpoint = 'collector-a'
-"""
-
-
 def endpoint_silence_spans(spark: SparkSession, base_dir: str, seconds: int = 10, min_intervals: int = 30) -> DataFrame:
     """Spans of at least five minutes in which an endpoint received nothing."""
     return ev.silence_spans(landed_events(_events(spark, base_dir)), seconds, min_intervals)
@@ -204,11 +87,6 @@ def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.duplicate_deliveries(landed_events(_events(spark, base_dir)))
 
 
-def dedupe_redelivered_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each distinct landed event once, redelivered copies dropped."""
-    return ev.distinct_events(landed_events(_events(spark, base_dir)))
-
-
 def landing_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events that break a landing rule, with the first rule broken."""
     reasons = ev.landing_reasons(_events(spark, base_dir), _files(spark, base_dir),
@@ -240,27 +118,3 @@ SELECT headers['host'] AS host, make_timestamp((epoch_us(ingest_ts) // 10000000)
 FROM agent_events WHERE ingest_ts IS NOT NULL AND NOT (spool_file LIKE '.%' OR spool_file LIKE '\\_%' ESCAPE '\\')
 GROUP BY ALL
 """
-
-
-def watermarked_window_counts(spark: SparkSession, base_dir: str, window_s: int = 60, delay_s: int = 600) -> DataFrame:
-    """Per endpoint, events per one-minute window, minus rows the watermark dropped."""
-    return ev.watermarked_window_counts(landed_events(_events(spark, base_dir)), _files(spark, base_dir),
-                                        window_s, delay_s)
-
-
-def batch_preview(spark: SparkSession, base_dir: str, endpoint: str = "relay-c", n: int = 10) -> DataFrame:
-    """The first ten events of each micro-batch (one landed file per batch)."""
-    batched = ev.file_batch_events(_events(spark, base_dir), _files(spark, base_dir), endpoint)
-    return ev.batch_heads(batched, n)
-
-
-def replicate_fanout(spark: SparkSession, base_dir: str, endpoint: str = "spool-d",
-                     targets=("main", "copy")) -> DataFrame:
-    """Every event of one endpoint, once per target."""
-    rows = endpoint_events(_events(spark, base_dir), [endpoint]).select(*ev.EVENT_COLS)
-    return rows.select(F.explode(F.array(*[F.lit(t) for t in targets])).alias("target"), *ev.EVENT_COLS)
-
-
-def audit_sink(spark: SparkSession, base_dir: str, endpoint: str = "spool-d") -> DataFrame:
-    """Audit trail entries of one endpoint: headers, body length, head in hex."""
-    return ev.audit_entries(endpoint_events(_events(spark, base_dir), [endpoint]))

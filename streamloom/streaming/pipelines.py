@@ -17,23 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamloom.functions.text import count_message, decode_utf8
-from streamloom.functions.time import interval_index
+from streamloom.functions.time import interval_index, interval_start
 from streamloom.operators import events as ev
 from streamloom.operators.intervals import fill_index_gaps
 from streamloom.operators.positions import latest_positions, merge_positions
 from streamloom.operators.records import RECORD_ID, is_utf8
-from streamloom.streaming.sinks import batch_path, write_batch, write_text_batch
+from streamloom.streaming.sinks import batch_path, read_output, write_batch, write_text_batch
 
 LIVE = {"processingTime": "10 seconds"}
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict | None, batch_fn=None, **writer_opts):
     w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE))
+    mode = writer_opts.pop("outputMode", "append")
     if batch_fn is not None:
-        return w.foreachBatch(batch_fn).start()
+        return w.outputMode(mode).foreachBatch(batch_fn).start()
     fmt = writer_opts.pop("format")
     path = writer_opts.pop("path")
-    mode = writer_opts.pop("outputMode", "append")
     part = writer_opts.pop("partitionBy", None)
     w = w.format(fmt).outputMode(mode)
     if part:
@@ -98,26 +98,42 @@ def archive_topics(records: DataFrame, archive_dir: str, checkpoint: str, trigge
                   partitionBy=["topic"])
 
 
+def ingest(events: DataFrame, out_dir: str, checkpoint: str, run_id: int = 0,
+           trigger: dict | None = None) -> StreamingQuery:
+    """Land events unchanged in a table, tagged with the run and the batch that wrote them."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("run_id", F.lit(run_id)), out_dir, batch_id)
+
+    return _start(events, "ingest", checkpoint, trigger, run)
+
+
 def interval_counts_stream(events: DataFrame, counts_dir: str, checkpoint: str, seconds: int,
-                           audit_dir: str | None = None, trigger: dict | None = None,
+                           audit_dir: str | None = None, show: bool = False, trigger: dict | None = None,
                            name: str = "interval_counts") -> StreamingQuery:
     """Per-batch partial counts per arrival interval, written exactly once.
 
     Each batch writes its (interval, n) pairs to ``counts_dir/batch_id=<n>``;
     late events add to intervals already reported.  ``read_interval_report``
     turns the partials into the report with idle intervals filled.  With
-    ``audit_dir`` a trace of every counted event is written beside it.
+    ``audit_dir`` a trace of every event is written beside it, and with ``show``
+    each batch prints the message of its newest intervals.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        if audit_dir:
+            batch.persist(StorageLevel.MEMORY_AND_DISK)
+        counts = (batch.where(F.col("ingest_ts").isNotNull())
+                  .groupBy(interval_index("ingest_ts", seconds).alias("k")).agg(F.count(F.lit(1)).alias("n"))).persist()
         try:
-            counts = (batch.where(F.col("ingest_ts").isNotNull())
-                      .groupBy(interval_index("ingest_ts", seconds).alias("k")).agg(F.count(F.lit(1)).alias("n")))
             write_batch(counts, counts_dir, batch_id)
+            if show:
+                counts.orderBy(F.desc("k")).select(interval_start(F.col("k"), seconds).alias("interval_start"),
+                                                   count_message("n").alias("message")).show(truncate=False)
             if audit_dir:
                 write_batch(ev.audit_entries(batch), audit_dir, batch_id)
         finally:
+            counts.unpersist()
             batch.unpersist()
 
     return _start(events, name, checkpoint, trigger, run)
@@ -126,10 +142,10 @@ def interval_counts_stream(events: DataFrame, counts_dir: str, checkpoint: str,
 def read_interval_report(spark, counts_dir: str, seconds: int, label: str = "flume") -> DataFrame:
     """The interval report from the partial counts: one row per interval from
     the first to the last, idle ones with n = 0, and the report message."""
-    partial = spark.read.parquet(counts_dir).groupBy("k").agg(F.sum("n").alias("n"))
+    partial = read_output(spark, counts_dir, "k long, n long").groupBy("k").agg(F.sum("n").alias("n"))
     filled = fill_index_gaps(partial, [], "k", "n")
-    return filled.select(F.timestamp_micros(F.col("k") * F.lit(seconds * 1_000_000)).alias("interval_start"),
-                         F.col("n").cast("long").alias("n"), count_message("n", label).alias("message"))
+    return filled.select(interval_start(F.col("k"), seconds).alias("interval_start"), "n",
+                         count_message("n", label).alias("message"))
 
 
 def batch_counts(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -219,13 +235,36 @@ def read_positions(spark, table_dir: str) -> DataFrame:
 
 
 def windowed_counts(events: DataFrame, out_dir: str, checkpoint: str, window: str = "1 minute",
-                    delay: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
-    """Events per arrival-time window with a watermark; window state is kept in
-    the checkpoint and each window is emitted once the watermark passes it."""
+                    delay: str = "10 minutes", trigger: dict | None = None,
+                    name: str = "windowed_counts") -> StreamingQuery:
+    """Events per arrival-time window of one endpoint's stream, without rows later than the watermark.
+
+    Window state lives in the checkpoint.  Each batch writes the new counts of the
+    windows that it changed, so ``read_windowed_counts`` also has the windows that
+    are still open.  An endpoint's delay is judged by its own events: run one query
+    per endpoint.
+    """
     counted = (events.where(F.col("ingest_ts").isNotNull()).withWatermark("ingest_ts", delay)
                .groupBy("endpoint", F.window("ingest_ts", window).alias("w")).agg(F.count(F.lit(1)).alias("n"))
                .select("endpoint", F.col("w.start").alias("window_start"), "n"))
-    return _start(counted, "windowed_counts", checkpoint, trigger, format="parquet", path=out_dir, outputMode="append")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_dir, batch_id)
+
+    # With support for chained aggregations, Spark would drop late rows by the watermark of the batch before.
+    conf, setting = events.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = conf.get(setting)
+    conf.set(setting, "false")
+    try:
+        return _start(counted, name, checkpoint, trigger, run, outputMode="update")
+    finally:
+        conf.set(setting, before)
+
+
+def read_windowed_counts(spark, out_dir: str) -> DataFrame:
+    """The newest count of every window; counts only grow, so it is the largest."""
+    written = read_output(spark, out_dir, "endpoint string, window_start timestamp, n long")
+    return written.groupBy("endpoint", "window_start").agg(F.max("n").alias("n"))
 
 
 def live_interval_counts(events: DataFrame, heartbeat: DataFrame, out_dir: str, checkpoint: str,

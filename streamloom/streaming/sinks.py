@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -56,6 +56,8 @@ def fanout(targets: dict[str, str], fmt: str = "parquet",
     return run
 
 
-def read_batches(spark, root: str, fmt: str = "parquet") -> DataFrame:
-    """All written batches of a sink folder, with their ``batch_id``."""
-    return spark.read.format(fmt).load(root)
+def read_output(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """What a stream has written below ``root``; no rows where it has had no batch yet."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
+    return spark.read.schema(schema).parquet(root)

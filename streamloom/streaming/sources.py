@@ -38,7 +38,7 @@ def topic_log_stream(spark: SparkSession, log_dir: str, topics=None, glob: str |
 
 def landing_stream(spark: SparkSession, folder: str, endpoint: str | None = None,
                    max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None,
-                   archive_dir: str | None = None) -> DataFrame:
+                   archive_dir: str | None = None, max_file_age: str = "365d") -> DataFrame:
     """Events of one landing (push) or spool (pull) folder, in the event schema.
 
     ``endpoint`` tags every row with the endpoint's name.  With
@@ -47,8 +47,12 @@ def landing_stream(spark: SparkSession, folder: str, endpoint: str | None = None
     between commit and release loses nothing and the checkpoint prevents a
     re-read.  ``max_files_per_trigger`` / ``max_bytes_per_trigger`` bound the
     intake of one micro-batch; the rest waits for later batches.
+
+    A new file whose time lies more than ``max_file_age`` behind the newest one
+    is ignored, since Spark forgets which older files it has read.  Its own limit
+    of a week would lose the files of an agent that was cut off for longer.
     """
-    reader = spark.readStream.schema(EVENT_SCHEMA)
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if max_bytes_per_trigger:
@@ -62,6 +66,13 @@ def landing_stream(spark: SparkSession, folder: str, endpoint: str | None = None
     return df.select("endpoint", "headers", "body", "ingest_ts", "spool_file")
 
 
+def files_read(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The files that each batch of a one-folder stream took in, as its checkpoint records them."""
+    entry = F.from_json("value", "path string, batchId long")
+    return (spark.read.text(f"{checkpoint}/sources/0").where(F.col("value").startswith("{"))
+            .select(entry.alias("e")).select(F.col("e.batchId").alias("batch_id"), "e.path").distinct())
+
+
 def endpoint_streams(spark: SparkSession, endpoints, **options) -> DataFrame:
     """One source per endpoint (name -> folder), merged with duplicates kept.
 

@@ -7,7 +7,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from streamloom.plans import events, groups, topics
+from streamloom.plans import agents, events, groups, topics
 
 
 def load(base, name):
@@ -174,7 +174,7 @@ def _ident(e):
     return (e["endpoint"], items, e["body"], us(e["ingest_ts"]))
 
 
-def test_duplicates_and_dedupe(spark, base):
+def test_duplicate_deliveries(spark, base):
     groups_ = collections.defaultdict(list)
     for e in _landed_events(base):
         groups_[_ident(e)].append(e["spool_file"])
@@ -183,86 +183,14 @@ def test_duplicates_and_dedupe(spark, base):
     for r in events.duplicate_delivery_report(spark, base).collect():
         got[(r.endpoint, tuple(sorted(r.headers.items())), bytes(r.body), us(r.ingest_ts))] = (r.copies, r.n_files)
     assert got == want
-    d = events.dedupe_redelivered_events(spark, base).collect()
-    keys = [(r.endpoint, tuple(sorted(r.headers.items())), bytes(r.body), us(r.ingest_ts)) for r in d]
-    assert len(keys) == len(set(keys)) == len(groups_) and set(keys) == set(groups_)
-
-
-def _ranked_files(base):
-    files = [f for f in load(base, "spool_files") if landed(f["file_name"])]
-    by_ep = collections.defaultdict(list)
-    for f in files:
-        by_ep[f["endpoint"]].append(f)
-    rank = {}
-    for ep, fs in by_ep.items():
-        fs.sort(key=lambda f: (f["modified_at"], f["file_name"].encode()))
-        for i, f in enumerate(fs):
-            rank[f["file_name"]] = (ep, i)
-    return by_ep, rank
-
-
-def test_batch_preview(spark, base):
-    by_ep, rank = _ranked_files(base)
-    per_batch = collections.defaultdict(list)
-    for e in load(base, "agent_events"):
-        if e["spool_file"] in rank and rank[e["spool_file"]][0] == "relay-c":
-            per_batch[rank[e["spool_file"]][1]].append(e)
-    want = {}
-    for b, es in per_batch.items():
-        es.sort(key=lambda e: (e["ingest_ts"] is None, e["ingest_ts"] or 0, e["body"]))
-        for i, e in enumerate(es[:10]):
-            want[(b, i + 1)] = (us(e["ingest_ts"]), e["body"])
-    got = {(r.batch_id, r.rank): (us(r.ingest_ts), bytes(r.body)) for r in events.batch_preview(spark, base).collect()}
-    assert got == want
 
 
-def test_watermarked_window_counts(spark, base):
-    by_ep, rank = _ranked_files(base)
-    per_file = collections.defaultdict(list)
-    for e in load(base, "agent_events"):
-        if e["spool_file"] in rank:
-            per_file[e["spool_file"]].append(e)
-    want = collections.Counter()
-    for ep, fs in by_ep.items():
-        seen_max = None
-        for f in fs:
-            es = per_file.get(f["file_name"], [])
-            wm = None if seen_max is None else seen_max.timestamp() - 600
-            for e in es:
-                if e["ingest_ts"] is None:
-                    continue
-                start = math.floor(e["ingest_ts"].timestamp() / 60) * 60
-                if wm is None or start + 60 > wm:
-                    want[(e["endpoint"], start)] += 1
-            ts = [e["ingest_ts"] for e in es if e["ingest_ts"] is not None]
-            if ts:
-                seen_max = max(ts) if seen_max is None else max(seen_max, max(ts))
-    got = {(r.endpoint, int(r.window_start.timestamp())): r.n for r in events.watermarked_window_counts(spark, base).collect()}
-    assert got == dict(want)
-
-
-def test_ingest_fanout_audit_union(spark, base):
-    evs = _landed_events(base)
-    def bag_of(name):
-        return collections.Counter(_ident(e) for e in evs if e["endpoint"] == name)
-    def got_bag(df):
-        return collections.Counter((r.endpoint, tuple(sorted(r.headers.items())), bytes(r.body), us(r.ingest_ts))
-                                   for r in df.collect())
-    assert got_bag(events.push_ingest(spark, base)) == bag_of("collector-a")
-    assert got_bag(events.pull_ingest(spark, base)) == bag_of("spool-d")
-    union = bag_of("collector-b") + bag_of("collector-b") + bag_of("spool-e")
-    assert got_bag(events.stream_union(spark, base)) == union
-    multi = sum((bag_of(n) for n in ["collector-a", "collector-b", "relay-c", "spool-d", "spool-e"]), collections.Counter())
-    assert got_bag(events.multi_endpoint_ingest(spark, base)) == multi
-    fan = events.replicate_fanout(spark, base).collect()
-    for t in ("main", "copy"):
-        assert collections.Counter((r.endpoint, tuple(sorted(r.headers.items())), bytes(r.body), us(r.ingest_ts))
-                                   for r in fan if r.target == t) == bag_of("spool-d")
-    audit = collections.Counter((tuple(sorted(r.headers.items())), r.n_bytes, r.head_hex, us(r.ingest_ts))
-                                for r in events.audit_sink(spark, base).collect())
-    want = collections.Counter((_ident(e)[1], len(e["body"]), e["body"][:16].hex().upper(), us(e["ingest_ts"]))
-                               for e in evs if e["endpoint"] == "spool-d")
-    assert audit == want
+def test_stream_union(spark, base):
+    want = collections.Counter(_ident(e) for e in _landed_events(base) if e["endpoint"] in ("collector-b", "spool-e"))
+    want = collections.Counter({k: n * (2 if k[0] == "collector-b" else 1) for k, n in want.items()})
+    got = collections.Counter((r.endpoint, tuple(sorted(r.headers.items())), bytes(r.body), us(r.ingest_ts))
+                              for r in events.stream_union(spark, base).collect())
+    assert got == want
 
 
 def test_endpoint_interval_counts(spark, base):
@@ -289,11 +217,11 @@ def test_stream_repartition_partitions(spark, base):
 
 def test_empty_lists_are_rejected(spark, base):
     with pytest.raises(ValueError):
-        events.count_push_multi(spark, base, endpoints={})
+        agents.interval_report(spark, {}, "unused")
     with pytest.raises(ValueError):
         topics.topic_read_parallel(spark, base, topics=[])
     with pytest.raises(ValueError):
-        events.multi_endpoint_ingest(spark, base, endpoints={})
+        agents.ingest(spark, {}, "unused")
 
 
 def test_topic_log_validation(spark, base):
@@ -328,7 +256,7 @@ def test_json_object_check_cases():
 
 
 def test_echo_streams(spark, base):
-    from streamloom.plans import streams
+    from streamloom.plans import agents, streams
 
     recs = records(base)
 
@@ -349,7 +277,7 @@ def test_echo_streams(spark, base):
 def test_topic_archive_and_record_sink(spark, base):
     import re
 
-    from streamloom.plans import streams
+    from streamloom.plans import agents, streams
 
     recs = records(base)
     got = {(r.topic, r.partition, r.offset): (r.key, r.value, r.timestampType)

@@ -5,7 +5,9 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from streamloom.plans import agents
 from streamloom.schemas import EVENT_SCHEMA, TOPIC_SCHEMA
 from streamloom.streaming import pipelines as pl
 from streamloom.streaming.sources import endpoint_streams, landing_stream, topic_log_stream
@@ -70,8 +72,6 @@ def test_interval_report_fills_idle_intervals(spark, tmp_path):
 
 
 def test_empty_endpoint_mapping_is_rejected(spark):
-    import pytest
-
     with pytest.raises(ValueError):
         endpoint_streams(spark, {})
 
@@ -219,3 +219,70 @@ def test_follower_resumes_and_never_emits_partial_lines(spark, tmp_path):
                    (11, 1, b"new file")]
     pos = {r.file_id: r.next_pos for r in saved_positions(spark, ckpt).collect()}
     assert pos == {10: 34, 11: 9}
+
+
+def forget_last_commit(checkpoint):
+    """Leave a checkpoint as a stop between the last batch's write and its commit does."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+@pytest.mark.parametrize("job", ["ingest", "pull", "interval_report", "replicate", "audit", "distinct_events"])
+def test_stop_between_write_and_commit_loses_and_repeats_nothing(spark, tmp_path, job):
+    folder, work = str(tmp_path / "landing" / "a"), str(tmp_path / "work")
+    jobs = {
+        "ingest": lambda: agents.ingest(spark, {"a": folder}, work, files_per_batch=1),
+        "pull": lambda: agents.ingest(spark, {"a": folder}, work, f"{tmp_path}/released", files_per_batch=1),
+        "interval_report": lambda: agents.interval_report(spark, {"a": folder}, work, audit=True),
+        "replicate": lambda: agents.replicate(spark, {"a": folder}, work),
+        "audit": lambda: agents.audit(spark, {"a": folder}, work),
+        "distinct_events": lambda: agents.distinct_events(spark, {"a": folder}, work),
+    }
+
+    def total():
+        out = jobs[job]()
+        return out.agg({"n": "sum"}).first()[0] if job == "interval_report" else out.count()
+
+    copies = 2 if job == "replicate" else 1
+    land(folder, "f1.parquet", [ev(1), ev(2, 25.0)], 1_000)
+    land(folder, "f2.parquet", [ev(3, 5.0)], 2_000)
+    assert total() == 3 * copies
+    forget_last_commit(f"{work}/checkpoint")
+    land(folder, "f3.parquet", [ev(4), ev(5)], 3_000)
+    assert total() == 5 * copies
+    assert total() == 5 * copies
+    if job == "interval_report":
+        assert spark.read.parquet(f"{work}/audit").count() == 5
+
+
+@pytest.mark.parametrize("job", ["echo", "archive"])
+def test_topic_stream_survives_a_stop_before_the_commit(spark, tmp_path, job):
+    log, out, ckpt = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    write_log(log, topic_rows())
+
+    def once():
+        records = topic_log_stream(spark, log)
+        run(pl.echo(pl.echo_lines(records), f"{tmp_path}/text", ckpt, out, trigger=DRAIN) if job == "echo"
+            else pl.archive_topics(records, out, ckpt, DRAIN))
+        return spark.read.parquet(out).count()
+
+    assert once() == 4
+    forget_last_commit(ckpt)
+    assert once() == 4
+
+
+def test_empty_folder_gives_no_rows(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    assert agents.interval_report(spark, {"a": str(tmp_path / "a")}, str(tmp_path / "work")).count() == 0
+
+
+def test_batches_hold_at_most_the_given_number_of_files(spark, tmp_path):
+    folder = str(tmp_path / "a")
+    for i, rows in enumerate([[ev(1)], [], [ev(2), ev(3)]]):
+        land(folder, f"f{i}.parquet", rows, 1_000 + i)
+    got = agents.batch_sizes(spark, folder, str(tmp_path / "work"), files_per_batch=2).collect()
+    assert sorted((r.batch_id, r.n_files, r.n) for r in got) == [(0, 2, 1), (1, 1, 2)]
