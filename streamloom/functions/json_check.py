@@ -19,13 +19,20 @@ def _reject_constant(name):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
-# numbers stay text: their length is no reason to reject them
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_int=str, parse_float=str)
+class Whole(str):
+    """The text of a number without fraction or exponent; its length is no reason to reject it."""
+
+
+class Fraction(str):
+    """The text of any other number."""
+
+
+_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_int=Whole, parse_float=Fraction)
 _PART = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]|[^"\[\]{}]+|"', re.S)
 
 
 def _decode_deep(text: str) -> object:
-    """Check JSON of any depth: each object or array is decoded by itself once its own members are."""
+    """JSON of any depth, its nested parts as null: each object or array is decoded once its own members are."""
     levels, outer = [[]], None
     for part in _PART.findall(text):
         if part in "[{":
@@ -35,27 +42,32 @@ def _decode_deep(text: str) -> object:
             outer = _DECODER.decode("".join([*inner, part]))
             if not levels:
                 raise ValueError("a bracket closes that was never opened")
-            levels[-1].append("0")
+            levels[-1].append("null")
         else:
             levels[-1].append(part)
-    if len(levels) > 1 or "".join(levels[0]).strip(" \t\n\r") != "0":
+    if len(levels) > 1 or "".join(levels[0]).strip(" \t\n\r") != "null":
         raise ValueError("not one object or array")
     return outer
 
 
-def is_json_object_bytes(b) -> bool:
-    """True when the bytes are UTF-8 text holding exactly one JSON object,
-    optionally surrounded by JSON white space (space, tab, LF, CR)."""
+def json_object(b) -> dict | None:
+    """The top-level members of bytes that are UTF-8 text holding exactly one JSON object,
+    optionally surrounded by JSON white space (space, tab, LF, CR); None for anything else."""
     if b is None:
-        return False
+        return None
     try:
         text = bytes(b).decode("utf-8")
         try:
-            return isinstance(_DECODER.decode(text), dict)
+            value = _DECODER.decode(text)
         except RecursionError:
-            return isinstance(_decode_deep(text), dict)
+            value = _decode_deep(text)
     except (UnicodeDecodeError, ValueError):
-        return False
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def is_json_object_bytes(b) -> bool:
+    return json_object(b) is not None
 
 
 @pandas_udf(BooleanType())

@@ -63,24 +63,31 @@ def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     return records.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
-def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+def consumer_lag(records: DataFrame, commits: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Per (group, topic, partition) with a commit: position, log end and lag.
 
-    lag counts stored records with offset >= position.  Positions (one row
-    per group partition, computed from the small commit table) are broadcast
-    after a size check, so records are matched map-side and counted with a
-    partial aggregation; a huge position table falls back to a shuffle join.
+    lag counts stored records with offset >= position.  Records are counted once per
+    block of offsets; whole blocks behind a position are summed, and single records
+    are compared only in the block that holds it.
     """
-    pos = latest_positions(commits).drop("committed_at")
-    ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end_offset"))
-    hits = (records.select("topic", "partition", "offset")
-            .join((pos), ["topic", "partition"])
-            .where(F.col("offset") >= F.col("position"))
-            .groupBy(*PARTITION_KEY).agg(F.count(F.lit(1)).alias("lag")))
-    return (pos.join(ends, ["topic", "partition"], "left")
-            .join(hits, PARTITION_KEY, "left")
+    def blocks_of(c):
+        return F.floor(F.col(c) / F.lit(block)).alias("_blk")
+
+    place, part = ["topic", "partition", "_blk"], ["topic", "partition"]
+    pos = latest_positions(commits).drop("committed_at").select("*", blocks_of("position"))
+    recs = records.select(*part, "offset", blocks_of("offset"))
+    counts = recs.groupBy(*place).agg(F.count(F.lit(1)).alias("_n"), F.max("offset").alias("_last"))
+    ends = counts.groupBy(*part).agg((F.max("_last") + 1).alias("log_end_offset"))
+    # a position may lie in a block without records
+    slots = counts.select(*place, "_n").unionByName(pos.select(*place, F.lit(0).cast("long").alias("_n"))).groupBy(
+        *place).agg(F.sum("_n").alias("_n"))
+    later = Window.partitionBy(*part).orderBy(F.desc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
+    behind = slots.select(*place, F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_behind"))
+    within = (recs.join(pos, place).where(F.col("offset") >= F.col("position"))
+              .groupBy(*PARTITION_KEY).agg(F.count(F.lit(1)).alias("_within")))
+    return (pos.join(behind, place).join(ends, part, "left").join(within, PARTITION_KEY, "left")
             .select(*PARTITION_KEY, "position", "log_end_offset",
-                    F.coalesce(F.col("lag"), F.lit(0)).cast("long").alias("lag")))
+                    (F.col("_behind") + F.coalesce("_within", F.lit(0))).alias("lag")))
 
 
 def position_rewinds(commits: DataFrame) -> DataFrame:

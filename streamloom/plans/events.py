@@ -3,9 +3,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamloom.functions.text import decode_utf8
+from streamloom.functions.time import interval_index, interval_start
 from streamloom.operators import events as ev
 from streamloom.operators.intervals import interval_counts
 from streamloom.operators.landing import (
@@ -118,3 +120,45 @@ SELECT headers['host'] AS host, make_timestamp((epoch_us(ingest_ts) // 10000000)
 FROM agent_events WHERE ingest_ts IS NOT NULL AND NOT (spool_file LIKE '.%' OR spool_file LIKE '\\_%' ESCAPE '\\')
 GROUP BY ALL
 """
+
+
+def endpoint_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per endpoint, how long after their newest event its files landed, to spot slow agents."""
+    newest = _events(spark, base_dir).groupBy("spool_file").agg(F.max("ingest_ts").alias("newest"))
+    files = landed_events(_files(spark, base_dir).withColumnRenamed("file_name", "spool_file"))
+    lag = F.unix_micros("modified_at") - F.unix_micros("newest")
+    return (files.join(newest, "spool_file").where(F.col("newest").isNotNull()).groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("n_files"), (F.median(lag) / 1e6).alias("median_lag_s"), (F.max(lag) / 1e6).alias("max_lag_s")))
+
+
+ENDPOINT_LAG_SQL = """
+WITH f AS (SELECT s.endpoint, epoch_us(s.modified_at) - epoch_us(max(e.ingest_ts)) AS lag
+           FROM spool_files s JOIN agent_events e ON e.spool_file = s.file_name
+           WHERE NOT (s.file_name LIKE '.%' OR s.file_name LIKE '\\_%' ESCAPE '\\')
+           GROUP BY s.endpoint, s.file_name, s.modified_at HAVING max(e.ingest_ts) IS NOT NULL)
+SELECT endpoint, count(*) AS n_files, median(lag) / 1e6 AS median_lag_s, max(lag) / 1e6 AS max_lag_s
+FROM f GROUP BY endpoint
+"""
+
+#: A request after the line's first double quote: "METHOD TARGET" STATUS TIMEms
+REQUEST = r'\A[^"]*"[^ "]+ ([^ "]+)" ([0-9]{3}) ([0-9]{1,9})ms'
+
+
+def access_log_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, server errors and the 95th percentile of response time per URL path and hour.
+
+    Lines that are no request are counted under a null path.  Rows are first counted
+    per response time, so a busy path costs a row for each distinct time.
+    """
+    line = decode_utf8("body")
+    parts = [F.when(line.rlike(REQUEST), F.regexp_extract(line, REQUEST, i)) for i in (1, 2, 3)]
+    hits = landed_events(_events(spark, base_dir)).where(F.col("ingest_ts").isNotNull()).select(
+        F.substring_index(parts[0], "?", 1).alias("path"), interval_index("ingest_ts", 3600).alias("k"),
+        parts[1].startswith("5").alias("error"), parts[2].cast("long").alias("ms"))
+    times = hits.groupBy("path", "k", "ms").agg(F.count(F.lit(1)).alias("n"), F.count_if("error").alias("errors"))
+    group = Window.partitionBy("path", "k")
+    ranked = times.select("*", F.sum("n").over(group.orderBy("ms")).alias("upto"), F.sum("n").over(group).alias("total"))
+    return ranked.groupBy("path", "k").agg(
+        F.sum("n").alias("n"), F.sum("errors").alias("n_errors"),
+        F.min(F.when(F.col("upto") * 100 >= F.col("total") * 95, F.col("ms"))).alias("p95_ms")).select(
+        "path", interval_start("k", 3600).alias("hour_start"), "n", "n_errors", "p95_ms")

@@ -67,8 +67,8 @@ def saved_position_records(spark: SparkSession, base_dir: str, group_id: str) ->
     """Records of every topic the group committed, from its saved positions."""
     commits = _commits(spark, base_dir).where(F.col("group_id") == F.lit(group_id))
     topics = commits.select("topic").distinct()
-    records = distinct_records(read_table(spark, base_dir, "topic_log").join(topics, "topic", "left_semi"))
-    return pos.records_from(records, pos.start_offsets(records, commits, group_id))
+    log = read_table(spark, base_dir, "topic_log").join(topics, "topic", "left_semi")
+    return distinct_records(pos.records_from(log, pos.start_offsets(log, commits, group_id)))
 
 
 def echo_from_saved_positions(spark: SparkSession, base_dir: str, group_id: str = "archiver") -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from streamloom.operators import lines
 from streamloom.sources.tables import read_table
@@ -30,3 +31,23 @@ def tail_to_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def follow_resume_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per followed file, where a restarted follower resumes and lines before it."""
     return lines.resume_positions(_appends(spark, base_dir))
+
+
+def follow_rotation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per followed path, the files that succeeded each other under it and the bytes each held."""
+    writes = _appends(spark, base_dir).select("append_id", "path", "file_id", "written_at",
+                                              F.octet_length("data").alias("size")).dropDuplicates(["append_id"])
+    files = writes.groupBy("path", "file_id").agg(F.sum("size").alias("n_bytes"), F.min("written_at").alias("first_written_at"),
+                                                  F.max("written_at").alias("last_written_at"))
+    order = Window.partitionBy("path").orderBy("first_written_at", "file_id")
+    return files.select("path", "file_id", F.row_number().over(order).cast("long").alias("generation"), "n_bytes",
+                        "first_written_at", "last_written_at")
+
+
+FOLLOW_ROTATION_REPORT_SQL = """
+WITH w AS (SELECT DISTINCT append_id, path, file_id, written_at, octet_length(data) AS size FROM log_appends),
+f AS (SELECT path, file_id, CAST(sum(size) AS BIGINT) AS n_bytes, min(written_at) AS lo, max(written_at) AS hi
+      FROM w GROUP BY path, file_id)
+SELECT path, file_id, row_number() OVER (PARTITION BY path ORDER BY lo, file_id) AS generation, n_bytes,
+       lo AS first_written_at, hi AS last_written_at FROM f
+"""

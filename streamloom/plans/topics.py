@@ -80,10 +80,9 @@ WHERE topic IN ('mobile.events', 'auth.audit', 'Auth.Audit')
 def topic_start_offsets(spark: SparkSession, base_dir: str, group_id: str = "echo-main",
                         topic: str = "web.clicks") -> DataFrame:
     """A topic read from a group's saved positions, or the oldest record where none is usable."""
-    recs = _records(spark, base_dir, [topic])
+    log = select_topics(_log(spark, base_dir), [topic])
     commits = read_table(spark, base_dir, "group_commits").where(F.col("topic") == F.lit(topic))
-    starts = start_offsets(recs, commits, group_id)
-    return records_from(recs, starts).select("partition", "offset", "value")
+    return distinct_records(records_from(log, start_offsets(log, commits, group_id))).select("partition", "offset", "value")
 
 
 START_POSITIONS_CTE = """
@@ -259,11 +258,12 @@ def topic_log_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     bad_value_encoding, bad_json (json topics hold one JSON object per value;
     null and empty values pass).  The JVM-side rules run on every record; the
     strict JSON check (a pandas UDF) runs only on the non-empty values of
-    json topics that passed them.
+    json topics that passed them.  Copies are removed from the findings, so no
+    payload is shuffled.
     """
     ship_package(spark)
     reg = _registry(spark, base_dir).select("topic", "key_format", "value_format")
-    recs = _records(spark, base_dir).join(reg, "topic", "left")
+    recs = _log(spark, base_dir).join(reg, "topic", "left")
     reason = (F.when(F.col("value_format").isNull(), "unregistered_topic")
               .when((F.col("key_format") == "text") & F.col("key").isNotNull() & ~is_utf8("key"), "bad_key")
               .when(F.col("value").isNotNull() & ~is_utf8("value"), "bad_value_encoding"))
@@ -272,4 +272,4 @@ def topic_log_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     failed = checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
     bad_json = (checked.where(needs_json).where(~is_json_object("value"))
                 .select("topic", "partition", "offset", F.lit("bad_json").alias("reason")))
-    return failed.unionByName(bad_json)
+    return distinct_records(failed.unionByName(bad_json))

@@ -1,13 +1,14 @@
 """Jobs without an exact reference query, checked against plain Python."""
 
 import collections
+import datetime as dt
 import json
-import math
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
-from streamloom.plans import agents, events, groups, topics
+from streamloom.plans import agents, archive, events, groups, topics
 
 
 def load(base, name):
@@ -256,7 +257,7 @@ def test_json_object_check_cases():
 
 
 def test_echo_streams(spark, base):
-    from streamloom.plans import agents, streams
+    from streamloom.plans import streams
 
     recs = records(base)
 
@@ -277,7 +278,7 @@ def test_echo_streams(spark, base):
 def test_topic_archive_and_record_sink(spark, base):
     import re
 
-    from streamloom.plans import agents, streams
+    from streamloom.plans import streams
 
     recs = records(base)
     got = {(r.topic, r.partition, r.offset): (r.key, r.value, r.timestampType)
@@ -290,3 +291,47 @@ def test_topic_archive_and_record_sink(spark, base):
         want.update(re.split("\r\n|\r|\n", s)[:-1])
     assert len(text) > 0
     assert collections.Counter(r.line for r in streams.record_sink(spark, base).collect()) == want
+
+
+def test_access_log_report(spark, base):
+    hits = collections.defaultdict(list)
+    for e in _landed_events(base):
+        if e["ingest_ts"] is None:
+            continue
+        line = e["body"].decode("utf-8", "replace")
+        m = re.match(r'"[^ "]+ ([^ "]+)" ([0-9]{3}) ([0-9]{1,9})ms', line[line.find('"'):] if '"' in line else "")
+        hour = us(e["ingest_ts"]) // 3_600_000_000 * 3600
+        hits[m and m[1].split("?")[0], hour].append((int(m[3]), m[2][0] == "5") if m else (None, False))
+    want = {}
+    for key, rows in hits.items():
+        times = sorted(t for t, _ in rows) if key[0] is not None else [None]
+        want[key] = (len(rows), sum(bad for _, bad in rows), times[-(-95 * len(times) // 100) - 1])
+    got = {(r.path, int(r.hour_start.timestamp())): (r.n, r.n_errors, r.p95_ms)
+           for r in events.access_log_report(spark, base).collect()}
+    assert got == want
+
+
+def test_json_payload_table(spark, base, tmp_path):
+    json_topics = {r["topic"] for r in load(base, "topic_registry") if r["value_format"] == "json"}
+    want, bad = {}, set()
+    for k, r in records(base).items():
+        if k[0] not in json_topics or not r["value"]:
+            continue
+        try:
+            m = json.loads(r["value"].decode("utf-8"))
+            assert isinstance(m, dict)
+        except (ValueError, AssertionError):
+            bad.add(k)
+            continue
+
+        def member(name, *types):
+            return m[name] if type(m.get(name)) in types else None
+
+        ts = member("ts", str)
+        good_ts = ts and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z", ts)
+        want[k] = (member("id", int), member("user", str), member("action", str), member("amount", int, float),
+                   us(dt.datetime.fromisoformat(ts)) if good_ts else None, member("note", str))
+    rows = archive.json_payload_table(spark, base, str(tmp_path / "out")).collect()
+    assert {(r.topic, r.partition, r.offset): (r.id, r.user, r.action, r.amount, us(r.event_time), r.note)
+            for r in rows} == want and len(rows) == len(want)
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/bad").drop("value").collect()} == bad
