@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamloom.llm.expressions import let
-from streamloom.sources.tables import read_table
 
 OPEN, CLOSE, LINE = "<|turn|>", "<|end|>\n", "<|line|>"
 SYSTEM, ASSISTANT = "system", "assistant"
