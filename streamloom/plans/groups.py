@@ -15,19 +15,6 @@ def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "group_commits")
 
 
-def latest_group_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each group's current position per topic partition (newest commit wins)."""
-    return pos.latest_positions(_commits(spark, base_dir))
-
-
-LATEST_GROUP_POSITIONS_SQL = """
-SELECT group_id, topic, "partition", committed_offset AS position, committed_at
-FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
-                                   ORDER BY committed_at DESC, committed_offset DESC) AS rn FROM group_commits)
-WHERE rn = 1
-"""
-
-
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored records at or after each group's position, per partition."""
     records = distinct_records(read_table(spark, base_dir, "topic_log").select("topic", "partition", "offset"))

@@ -223,13 +223,6 @@ def payload_health_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return payload_health(_log(spark, base_dir))
 
 
-def malformed_payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records whose non-null payload is not valid UTF-8 (the quarantine side)."""
-    malformed = _log(spark, base_dir).where(F.col("value").isNotNull() & ~is_utf8("value"))
-    return (distinct_records(malformed)
-            .select("topic", "partition", "offset", "value", "timestamp"))
-
-
 def approx_distinct_keys_per_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct keys per topic and hour of record time."""
     return ops.distinct_keys_per_hour(_records(spark, base_dir))

@@ -85,6 +85,22 @@ def echo(lines: DataFrame, text_dir: str, checkpoint: str, records_dir: str | No
     return _start(lines, name, checkpoint, trigger, run)
 
 
+def console_echo(records: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Print every payload as it arrives, for a user who watches a topic, and keep what was printed.
+
+    The rows pass through the driver one partition at a time, since that is where the console is.
+    """
+    text = F.coalesce(decode_utf8("value"), F.lit("")).alias("printed")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_dir, batch_id)
+        for row in batch.sparkSession.read.parquet(batch_path(out_dir, batch_id)).select("printed").toLocalIterator():
+            print(row.printed)
+
+    distinct = records.dropDuplicates(RECORD_ID).select("partition", "offset", text)
+    return _start(distinct, "console_echo", checkpoint, trigger, run)
+
+
 def archive_topics(records: DataFrame, archive_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land topic records into a stored log partitioned by topic, each once.
 

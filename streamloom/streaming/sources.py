@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamloom.operators.landing import require_endpoints
-from streamloom.operators.records import require_names, select_topics
+from streamloom.operators.records import require_names, select_topics, unique_names
 from streamloom.schemas import EVENT_SCHEMA, TOPIC_SCHEMA
 
 
@@ -23,9 +23,7 @@ def topic_log_stream(spark: SparkSession, log_dir: str, topics=None, glob: str |
 
     ``log_dir`` is a folder of Parquet files, typically the archive written by
     ``archive_topics`` (partitioned by topic, so a topic filter prunes whole
-    folders).  ``glob`` selects files inside it.  For a live broker use
-    ``spark.readStream.format("kafka")`` with ``startingOffsets="earliest"``;
-    the rest of every pipeline is unchanged.
+    folders).  ``glob`` selects files inside it.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if glob:
@@ -36,6 +34,19 @@ def topic_log_stream(spark: SparkSession, log_dir: str, topics=None, glob: str |
     return select_topics(df, require_names(topics)) if topics is not None else df
 
 
+def broker_options(servers: str, topics, starting: str = "earliest", max_records: int | None = None) -> dict[str, str]:
+    """Reader options for live topics; ``starting`` counts only until a checkpoint holds saved progress."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(unique_names(require_names(topics))),
+               "startingOffsets": starting, "failOnDataLoss": "true"}
+    return options | ({"maxOffsetsPerTrigger": str(max_records)} if max_records else {})
+
+
+def broker_stream(spark: SparkSession, servers: str, topics, **options) -> DataFrame:
+    """Records of live Kafka topics in the topic schema; needs Spark's Kafka connector on the classpath."""
+    reader = spark.readStream.format("kafka").options(**broker_options(servers, topics, **options))
+    return reader.load().select(*TOPIC_SCHEMA.fieldNames())
+
+
 def landing_stream(spark: SparkSession, folder: str, endpoint: str | None = None,
                    max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None,
                    archive_dir: str | None = None, max_file_age: str = "365d") -> DataFrame:

@@ -8,7 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from streamloom.plans import agents, archive, events, groups, topics
+from streamloom.plans import agents, archive, events, groups, streams, topics
 
 
 def load(base, name):
@@ -83,7 +83,7 @@ def test_payload_health_and_quarantine(spark, base):
     got = {r.topic: [r.n_records, r.n_null, r.n_empty, r.n_malformed, r.n_multiline, r.total_bytes, r.max_bytes]
            for r in topics.payload_health_by_topic(spark, base).collect()}
     assert got == {t: a for t, a in agg.items()}
-    q = {(r.topic, r.partition, r.offset) for r in topics.malformed_payload_quarantine(spark, base).collect()}
+    q = {(r.topic, r.partition, r.offset) for r in streams.malformed_payload_quarantine(spark, base).collect()}
     assert q == bad
 
 
@@ -257,8 +257,6 @@ def test_json_object_check_cases():
 
 
 def test_echo_streams(spark, base):
-    from streamloom.plans import streams
-
     recs = records(base)
 
     def dec(v):
@@ -278,8 +276,6 @@ def test_echo_streams(spark, base):
 def test_topic_archive_and_record_sink(spark, base):
     import re
 
-    from streamloom.plans import streams
-
     recs = records(base)
     got = {(r.topic, r.partition, r.offset): (r.key, r.value, r.timestampType)
            for r in streams.topic_archive(spark, base).collect()}
@@ -335,3 +331,20 @@ def test_json_payload_table(spark, base, tmp_path):
     assert {(r.topic, r.partition, r.offset): (r.id, r.user, r.action, r.amount, us(r.event_time), r.note)
             for r in rows} == want and len(rows) == len(want)
     assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/bad").drop("value").collect()} == bad
+
+
+def test_console_echo(spark, base, capfd):
+    want = {k[1:]: (r["value"] or b"").decode("utf-8", "replace") for k, r in records(base).items() if k[0] == "ops.alerts"}
+    got = {(r.partition, r.offset): r.printed for r in streams.console_echo(spark, base).collect()}
+    assert got == want
+    printed = capfd.readouterr().out
+    assert all(text in printed for text in want.values())
+
+
+def test_broker_options():
+    from streamloom.streaming.sources import broker_options
+
+    got = broker_options("host:9092", ["t1", "t2", "t1"], max_records=5)
+    assert (got["subscribe"], got["startingOffsets"], got["maxOffsetsPerTrigger"]) == ("t1,t2", "earliest", "5")
+    with pytest.raises(ValueError):
+        broker_options("host:9092", [])
