@@ -10,15 +10,18 @@ labels train a linear classifier over the voters, which scores whole texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamloom.llm.flatbytes import SpanHasher, flatten, slices, word_spans
 from streamloom.llm.linear import bounded_sample, fit_logistic, sigmoid
+from streamloom.llm.near_duplicates import join_sets, shingle_sets
 from streamloom.session import ship_package
 from streamloom.sources.tables import read_table
 
@@ -58,32 +61,59 @@ class Voters:
         return pairs // len(self.keys), pairs % len(self.keys)
 
 
-def find_voters(sample: DataFrame, min_texts: int, min_share: float, min_lift: float, max_voters: int) -> np.ndarray:
-    """Keys that toxic texts of the sample hold at least min_lift times as often as clean ones.
+def near_copies(texts: pa.ChunkedArray) -> np.ndarray:
+    """The group of near copies that each text belongs to."""
+    return join_sets(*shingle_sets(texts, 5), 80)
 
-    A voter needs min_share of the toxic texts, or the words of a few near copies of one text would vote.
+
+def count_texts(clean: DataFrame, voters: Voters) -> tuple[np.ndarray, int]:
+    """How many texts hold each voter, and how many there are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(voters.keys) + 1, np.int64)  # the last counts all texts
+        for batch in batches:
+            for part in slices(batch, "text", 4 << 20):
+                held[:-1] += np.bincount(voters.votes(*flatten(part.column("text")))[1], minlength=len(voters.keys))
+                held[-1] += part.num_rows
+        some = np.flatnonzero(held)
+        yield pa.record_batch([pa.array(some), pa.array(held[some])], ["voter", "n"])
+
+    sums = clean.select("text").mapInArrow(count, "voter long, n long").groupBy("voter").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(len(voters.keys) + 1, np.int64)
+    held[sums["voter"].to_numpy()] = sums["n"].to_numpy()
+    return held[:-1], int(held[-1])
+
+
+def find_voters(toxic: DataFrame, clean: DataFrame, min_texts: int, min_lift: float, max_voters: int) -> np.ndarray:
+    """Keys that at least min_texts toxic texts hold, and these min_lift times as often as clean ones.
+
+    ``toxic`` has text and group.  The texts of a group of near copies count as
+    one, or the words of a few copies of one text would vote.  No share of all
+    toxic texts is asked for, since words of a less common language can't have it.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
-                toxic = part.column("toxic").to_numpy(zero_copy_only=False)
-                data, bounds = flatten(part.column("text"))
-                for key, text in word_keys(data, bounds):
-                    both = np.unique(np.rec.fromarrays([text, key], names="text,key"))
-                    yield pa.record_batch([pa.array(both.key.view(np.int64)), pa.array(toxic[both.text])], ["key", "toxic"])
-
-    texts = F.sum("toxic"), F.sum(1 - F.col("toxic"))
-    counts = sample.mapInArrow(keys, "key long, toxic long").groupBy("key").agg(texts[0].alias("bad"), texts[1].alias("good"))
-    total = sample.agg(texts[0].alias("bad"), texts[1].alias("good")).first()
-    if not total.bad or not total.good:
-        raise ValueError("toxic and clean labelled texts are both needed")
-    lift = (F.col("bad") / total.bad) / ((F.col("good") + 0.5) / total.good)
-    best = (
-        counts.where((F.col("bad") >= max(min_texts, min_share * total.bad)) & (lift >= min_lift))
-        .orderBy(F.desc("bad"), "good", "key").limit(max_voters).toArrow()
+                group = part.column("group").to_numpy()
+                for key, text in word_keys(*flatten(part.column("text"))):
+                    both = np.unique(np.rec.fromarrays([group[text], key], names="group,key"))
+                    yield pa.record_batch([pa.array(both["key"].view(np.int64)), pa.array(both["group"])], ["key", "group"])
+
+    common = (
+        toxic.mapInArrow(keys, "key long, group long").groupBy("key").agg(F.count_distinct("group").alias("bad"))
+        .where(F.col("bad") >= min_texts).toArrow()
     )
-    return best["key"].to_numpy().view(np.uint64)
+    key = common["key"].to_numpy().view(np.uint64)
+    if not len(key):
+        return key
+    order = np.argsort(key)
+    key, bad = key[order], common["bad"].to_numpy()[order]
+    good, n_clean = count_texts(clean, Voters(key))
+    n_toxic = toxic.select("group").distinct().count()
+    lifted = np.flatnonzero((bad / n_toxic) / ((good + 0.5) / n_clean) >= min_lift)
+    best = np.lexsort((key[lifted], good[lifted], -bad[lifted]))[:max_voters]
+    return key[lifted[best]]
 
 
 def shared_votes(fired: np.ndarray, limit: float = 0.8) -> np.ndarray:
@@ -138,23 +168,29 @@ class ToxicityModel:
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 2000, min_texts: int = 4,
-                         min_share: float = 0.03, min_lift: float = 50.0, max_voters: int = 1000) -> ToxicityModel:
+                         min_lift: float = 50.0, max_voters: int = 1000) -> ToxicityModel:
     """Build the model from at most ``per_class`` whole texts of each class.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1).  Rows without a
-    text or label teach nothing.  The sample is drawn from the labels alone, and
-    is small enough to go to the texts.
+    text or label teach nothing.  The samples are drawn from the labels alone, and
+    are small enough to go to the texts.  How often clean texts hold a word is
+    counted in more of them: among few, even a word that none holds could not
+    show min_lift with min_texts toxic texts.
     """
-    known = labels.where(F.col("toxic").isin(0, 1))
-    chosen = bounded_sample(known.select("doc_id", "toxic"), F.col("toxic"), per_class, "doc_id")
-    sample = (
-        docs.where(F.col("text").isNotNull())
-        .select("doc_id", F.lower("text").alias("text"))
-        .join(F.broadcast(chosen.select("doc_id", F.col("toxic").cast("long").alias("toxic"))), "doc_id")
-    )
-    rows = sample.select("text", "toxic").dropDuplicates(["text"]).toArrow()  # bounded by per_class
-    held = docs.sparkSession.createDataFrame(rows)
-    voters = Voters(find_voters(held, min_texts, min_share, min_lift, max_voters))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("long").alias("toxic"))
+
+    def sample(rows: DataFrame, size: int) -> DataFrame:
+        chosen = bounded_sample(rows, F.col("toxic"), size, "doc_id").select("doc_id", "toxic")
+        texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        return texts.select(F.lower("text").alias("text"), "toxic").dropDuplicates(["text"])
+
+    rows = sample(known, per_class).toArrow()  # bounded by per_class
+    toxic = rows.filter(pc.equal(rows["toxic"], 1)).select(["text"])
+    if toxic.num_rows in (0, rows.num_rows):
+        raise ValueError("toxic and clean labelled texts are both needed")
+    toxic = docs.sparkSession.createDataFrame(toxic.append_column("group", pa.array(near_copies(toxic["text"]))))
+    clean = sample(known.where("toxic = 0"), math.ceil(per_class * min_lift / min_texts))
+    voters = Voters(find_voters(toxic, clean, min_texts, min_lift, max_voters))
     return ToxicityModel(voters, rows["text"], float(np.mean(rows["toxic"].to_numpy())))
 
 

@@ -197,6 +197,23 @@ def test_language_and_toxicity_on_held_out_rows(spark, odd_dir):
     assert score[1] > 0.5 > 0.2 > score[0]
 
 
+def test_rare_toxic_words_vote_but_not_those_of_near_copies(spark):
+    # all words and texts are made up for the test
+    rng = random.Random(5)
+
+    def text(*words):
+        return " ".join(rng.sample([f"w{i}" for i in range(3000)], 40) + list(words))
+
+    copied = text("quistop")
+    toxic = [text("zorkel") for _ in range(200)] + [text("blimfa") for _ in range(5)] + [f"{copied} n{i}" for i in range(5)]
+    rows = [(i, t, int(i < len(toxic))) for i, t in enumerate(toxic + [text() for _ in range(3000)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    asked = spark.createDataFrame([("zorkel",), ("blimfa",), ("quistop",), ("plain",)], "text string")
+    score = {r.text: r.score for r in asked.select("text", toxicity.toxicity(spark, F.col("text"), model).alias("score")).collect()}
+    assert min(score["zorkel"], score["blimfa"]) > 0.7 > score["quistop"] == score["plain"]
+
+
 def test_empty_table(docs):
     none = docs.where("doc_id < 0")
     ranks = bpe.read_ranks(bpe.vocabulary_file())
