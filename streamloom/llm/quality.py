@@ -69,24 +69,38 @@ def measures(text: Column) -> Column:
         count(m["w"]["n_repeat_words"]).alias("n_repeat_words"), count(m["l"]["n_lines"]).alias("n_lines")))
 
 
-def host_verdicts(measured: DataFrame, max_rate: float = 0.8, min_documents: int = 20) -> DataFrame:
+def prior_strength(hosts: int, documents: int, squares: float, failed: int, between: float) -> float:
+    """How many documents the beta prior of a rule is worth, from how much more than chance the hosts' rates differ.
+
+    ``squares`` is the sum of n * n / documents over all hosts, ``between`` that of
+    failed * failed / n.  Each host weighs as many documents as it has.  The
+    prior is worth one document at least, also where nothing tells how hosts differ
+    (a single host, or one document each), and no more than there are.
+    """
+    if hosts < 2 or documents == hosts or failed in (0, documents):
+        return 1.0
+    among = (between - failed * failed / documents) / (hosts - 1)
+    within = (failed - between) / (documents - hosts)
+    size = (documents - squares) / (hosts - 1)
+    alike = (among - within) / (among + (size - 1) * within)  # correlation of two documents of a host
+    return max(1.0, 1 / max(alike, 1 / (documents + 1)) - 1)
+
+
+def host_verdicts(measured: DataFrame, max_rate: float = 0.8) -> DataFrame:
     """Per host: documents, and whether any rule's shrunk failure rate exceeds ``max_rate``.
 
-    The beta prior of a rule has the mean and variance of the hosts' own rates
-    (method of moments, over hosts with min_documents).  With too few hosts to
-    tell a variance, one document's worth of prior is used.
+    The beta prior of a rule has the failure rate of all documents as its mean,
+    and its strength follows from the rates of all hosts, small ones too.
     """
     failed = [F.count_if(F.expr(rule)).alias(name) for name, rule in RULES.items()]
     hosts = checkpointed(measured.groupBy("host").agg(F.count("*").alias("n"), *failed))
-    moments = [x for name in RULES for x in (
-        F.avg(F.col(name) / F.col("n")).alias(f"{name}_mean"), F.var_samp(F.col(name) / F.col("n")).alias(f"{name}_var"))]
-    prior = hosts.where(F.col("n") >= min_documents).agg(*moments).first().asDict()
+    n = F.col("n").cast("double")
+    sums = [x for name in RULES for x in (F.sum(name).alias(name), F.sum(F.col(name) * F.col(name) / n).alias(f"{name}_between"))]
+    total = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("n"), F.sum(n * n).alias("squares"), *sums).first()
     too_high = F.lit(False)
-    for name in RULES:
-        mean, var = prior[f"{name}_mean"], prior[f"{name}_var"]
-        mean = 0.0 if mean is None else mean
-        strength = max(1.0, mean * (1 - mean) / var - 1) if var else 1.0
-        too_high |= (F.col(name) + mean * strength) / (F.col("n") + strength) > max_rate
+    for name in RULES if total.n else ():
+        strength = prior_strength(total.hosts, total.n, total.squares / total.n, total[name], total[f"{name}_between"])
+        too_high |= (F.col(name) + total[name] / total.n * strength) / (F.col("n") + strength) > max_rate
     return hosts.select("host", "n", too_high.alias("host_rejected"))
 
 

@@ -135,6 +135,16 @@ def test_host_of_junk_is_rejected(spark):
     assert {r.host: r.host_rejected for r in quality.host_verdicts(measured).collect()} == {"good": False, "junk": True}
 
 
+@pytest.mark.parametrize("large, clean, junk, size", [(30, 60, 40, 19), (0, 5, 45, 4)])
+def test_small_hosts_count_for_the_prior(spark, large, clean, junk, size):
+    pages = [(f"large{h}", i < h % 3) for h in range(large) for i in range(100)]
+    pages += [(f"{kind}{h}", kind == "junk") for kind, n in (("clean", clean), ("junk", junk)) for h in range(n) for _ in range(size)]
+    measured = spark.createDataFrame(pages, "host string, bad boolean").selectExpr(
+        "host", "100L n_words", "0L n_repeat_words", "if(bad, 100L, 0L) n_symbols", "500L word_chars", "0L n_dup_lines", "5L n_lines")
+    rejected = {r.host for r in quality.host_verdicts(measured).collect() if r.host_rejected}
+    assert rejected == {f"junk{h}" for h in range(junk)}
+
+
 def test_line_dedup(docs, texts):
     got = by_id(docs.join(line_dedup.keep_bitmaps(docs), "doc_id", "left").withColumn(
         "text", line_dedup.kept_text(F.col("text"), F.col("keep"))))
