@@ -37,9 +37,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies (80 % of their five-word shingles are shared), keep the document with the smallest id."""
     ship_package(spark)
-    return docs.join(duplicate_groups(docs).where("component_id = doc_id"), "doc_id", "left_semi")
+    return docs.join(duplicate_groups(docs, percent=80, width=5).where("component_id = doc_id"), "doc_id", "left_semi")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Two documents link if their sets of four-word shingles have a Jaccard similarity
 of 0.85 or more.  The join runs in three steps, none of which drops a link:
 
 1. Candidates.  Equal sets are one set from here on.  Similar sets share most of
-   any fixed part of all shingles, so a fifth of them, chosen by hash, is
-   enough to see who can have a partner; among those, rare shingles are looked at
+   any fixed part of all shingles, so a part of them, chosen by hash (a fifth
+   for 85 %), is enough to see who can have a partner; among those, rare shingles are looked at
    first, and common passages hardly ever bring documents together.
 2. Families.  Documents that share such a rare shingle form a family.
 3. The join itself, within each family.  Its index lists are ordered by set
@@ -30,7 +30,9 @@ from streamloom.sources.tables import read_table
 
 BATCH_BYTES = 1 << 20
 BLOCK_SHINGLES = 500_000
-SAMPLED = 0.2
+#: Share of all shingles that is sampled, as a multiple of the share that a similar set may lack.
+#: At 1, any shared shingle would make a family.
+SAMPLED = 4 / 3
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _IS_WORD = np.array([b not in b"\x20\x09\x0a\x0b\x0c\x0d" for b in range(256)])
@@ -104,7 +106,7 @@ def sampled_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     So of its s sampled shingles, any allowed + 1 hold one of the partner's; spare is allowed + 1 - s.
     Sets with too few sampled shingles take their allowed + 1 smallest, and all of these count.
     """
-    limit = np.uint64(SAMPLED * 2**64)
+    limit = np.uint64(min(SAMPLED * (100 - percent) / 100, 0.999) * 2**64)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

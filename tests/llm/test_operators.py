@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from streamloom.llm import bpe, chat, decontaminate, language, line_dedup, near_duplicates, quality, repeats, token_counts, toxicity
 from streamloom.llm.presplit import PATTERN
 from streamloom.llm.suffixes import common_prefixes, suffix_array
@@ -173,6 +174,13 @@ def test_near_duplicates(docs, texts):
     assert [(got[i].n_shingles, got[i].component_id) for i in range(len(sets))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_corpus_drops_a_copy_with_a_fifth_more_text(spark):
+    words = [f"w{i}" for i in range(360)]
+    rows = [(1, " ".join(words[:300])), (2, " ".join(words)), (3, " ".join(words[:200]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_blocks_of_a_large_family_find_the_same_groups(docs, monkeypatch):
     whole = by_id(near_duplicates.duplicate_groups(docs))
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 60)
