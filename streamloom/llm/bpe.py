@@ -19,16 +19,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamloom.llm.flatbytes import mix, slices
-from streamloom.llm.presplit import PATTERN, is_settled, split
+from streamloom.llm.flatbytes import flatten, slices
+from streamloom.llm.presplit import PATTERN, pieces
 from streamloom.session import ship_package
 from streamloom.sources.tables import read_table
 
 BLOCK_BYTES = 32 << 20
+#: A task encodes a piece once for as long as it remembers it.
+REMEMBERED_PIECES = 1 << 19
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,12 +46,16 @@ def vocabulary_file(tokenizer_dir: str | None = None) -> str:
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Parts of a partition with about BLOCK_BYTES of text, each with a key made from its document ids and their order."""
+    """Parts of a partition with about BLOCK_BYTES of text, each with a key made from its texts, their bounds and ids.
+
+    Blocks with one key have the same content, so it does not matter whose pieces are looked up.
+    """
     for batch in batches:
         for part in slices(batch, "text", BLOCK_BYTES):
-            ids = part.column("doc_id").fill_null(-1).to_numpy().astype(np.uint64)
-            key = mix(ids + np.arange(1, len(ids) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64)
-            yield int(key.astype(np.int64)), part
+            key = xxhash.xxh64()
+            for column in (*flatten(part.column("text")), part.column("doc_id").fill_null(-1).to_numpy()):
+                key.update(np.ascontiguousarray(column))
+            yield int(np.uint64(key.intdigest()).astype(np.int64)), part
 
 
 class Numbers(dict):
@@ -62,10 +69,8 @@ class Numbers(dict):
 def number_pieces(part: pa.RecordBatch, numbers: Numbers) -> Iterator[np.ndarray]:
     """Each text of a block as a sequence of the numbers of its pieces."""
     for text in part.column("text"):
-        text = text.as_py() or ""
-        # the library itself splits texts with characters on which Unicode versions differ
-        pieces = split(text) if is_settled(text) else [text]
-        yield np.fromiter(map(numbers.__getitem__, pieces), np.uint32, len(pieces))
+        own = pieces(text.as_py() or "")
+        yield np.fromiter(map(numbers.__getitem__, own), np.uint32, len(own))
 
 
 def distinct_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,16 +98,18 @@ def piece_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         pa.default_memory_pool().release_unused()
 
 
-def reassemble(sequences: pa.Table, pieces: pa.Table, packed: type) -> pa.Table:
-    """Token ids of the texts of one block, by position; packed is the number type in which pieces hold theirs."""
-    number_of = pieces["n"].to_numpy()
-    in_order = np.argsort(number_of)
-    ids = pieces["ids"].combine_chunks() if pieces.num_rows else pa.array([], pa.binary())
+def reassemble(sequences: pa.Table, found: pa.Table, packed: type) -> pa.Table:
+    """Token ids of the texts of one block, by position; packed is the number type in which the pieces found hold theirs.
+
+    A block that is stored twice has two sequences, and each of its pieces twice.
+    """
+    _, in_order = np.unique(found["n"].to_numpy(), return_index=True)
+    ids = found["ids"].combine_chunks() if found.num_rows else pa.array([], pa.binary())
     token = np.frombuffer(ids.buffers()[2] or b"", packed)
     bounds = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset : ids.offset + len(ids) + 1] // token.itemsize
     start, size = bounds[:-1][in_order], np.diff(bounds)[in_order]
     out = []
-    for row in sequences.to_pylist():  # a block that is stored twice has two rows
+    for row in sequences.to_pylist():
         planes = np.frombuffer(zstandard.decompress(row["numbers"]), np.uint8).reshape(4, -1)
         number = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
         del planes
@@ -137,6 +144,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         known: dict[str, bytes] = {}
         for batch in batches:
             ids = []
+            if len(known) > REMEMBERED_PIECES:
+                known.clear()
             for piece in batch.column("piece").to_pylist():
                 if (found := known.get(piece)) is None:
                     known[piece] = found = np.array(encoding.encode_ordinary(piece), packed).tobytes()
@@ -144,13 +153,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             yield pa.record_batch([batch.column("block"), batch.column("n"), pa.array(ids, pa.binary())], ["block", "n", "ids"])
 
     texts = docs.select("doc_id", "text")
-    pieces = (
+    encoded = (
         texts.mapInArrow(distinct_pieces, "piece string, block long, n int")
         .repartition("piece")
         .mapInArrow(encode_pieces, "block long, n int, ids binary")
     )
     sequences = texts.mapInArrow(piece_sequences, "block long, doc_ids array<long>, lengths array<int>, numbers binary")
-    return sequences.groupBy("block").cogroup(pieces.groupBy("block")).applyInArrow(
+    return sequences.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
         lambda own, found: reassemble(own, found, packed), "doc_id long, ids array<int>")
 
 

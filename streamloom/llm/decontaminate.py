@@ -173,7 +173,7 @@ def _merged(spans: Column) -> Column:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, max_block_bytes: int = 8 << 20) -> DataFrame:
-    """doc_id, n_words, spans and items for each row of ``docs`` (doc_id, text).
+    """doc_id, n_words, spans and items for each doc_id of ``docs`` (doc_id, text).
 
     ``spans`` are the stretches of words that match a window of ``width`` words
     of an item, merged; ``items`` the ids of those items.  The test items go to
@@ -197,11 +197,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, max_block
                         pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("stop", pa.int32())]))),
                         pa.array(found, pa.list_(pa.int64()))], ["doc_id", "n_words", "spans", "items"])
 
-        return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, n_words long, spans {SPANS}, items array<long>")
+        return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, f"doc_id long, n_words long, spans {SPANS}, items array<long>")
 
     found = search(0)
-    if n_blocks == 1:
-        return found
     for block in range(1, n_blocks):
         found = found.unionByName(search(block))
     return found.groupBy("doc_id").agg(

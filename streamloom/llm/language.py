@@ -124,8 +124,8 @@ class LanguageModel:
         return lang, score
 
 
-def train_language_model(labelled: DataFrame, per_language: int = 1000) -> LanguageModel:
-    """Fit the machines on at most ``per_language`` whole texts of each language.
+def train_language_model(labelled: DataFrame, per_language: int = 1000) -> LanguageModel | None:
+    """Fit the machines on at most ``per_language`` whole texts of each language; None without any.
 
     ``labelled`` has doc_id, text and lang.  Rows without a text or language
     teach nothing.  The chosen rows are found by id first, so that texts are
@@ -143,16 +143,19 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000) -> Langu
 
     sample = texts.select(F.lower("text").alias("text"), "lang").mapInArrow(count, "lang string, grams array<float>").toArrow()
     if not sample.num_rows:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     grams = sample["grams"].combine_chunks().flatten().to_numpy().reshape(-1, BUCKETS)
     return LanguageModel(grams, np.array(sample["lang"].to_pylist(), object))
 
 
-def predict_language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
+def predict_language(spark: SparkSession, text: Column, model: LanguageModel | None) -> Column:
     """Column with the language of each text and a score between 0 and 1.
 
-    A text that is null or has no letter is undetermined, with score 0.
+    A text that is null or has no letter is undetermined, with score 0; so are all without a model.
     """
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    if model is None:
+        return unknown
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double")
@@ -162,7 +165,6 @@ def predict_language(spark: SparkSession, text: Column, model: LanguageModel) ->
         lang, score = (np.concatenate([p[k] for p in parts]) for k in (0, 1)) if parts else ([], [])
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
-    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(F.lower(text))).otherwise(unknown)
 
 

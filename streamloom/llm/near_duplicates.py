@@ -20,11 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamloom.llm.components import connected_components
-from streamloom.llm.flatbytes import SpanHasher, flatten, mix, slices, word_spans
+from streamloom.llm.flatbytes import mix, slices
+from streamloom.llm.words import NOT_SPACE, words_of
 from streamloom.session import checkpointed, ship_package
 from streamloom.sources.tables import read_table
 
@@ -34,9 +36,6 @@ BLOCK_SHINGLES = 500_000
 #: At 1, any shared shingle would make a family.
 SAMPLED = 4 / 3
 
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-_IS_WORD = np.array([b not in b"\x20\x09\x0a\x0b\x0c\x0d" for b in range(256)])
-
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all texts, by text and hash, and the n + 1 bounds of the texts.
@@ -51,10 +50,9 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndar
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = flatten(texts)
-    data = _LOWER[data]
-    start, stop, text = word_spans(data, bounds, _IS_WORD)
-    word = SpanHasher(data).spans(start, stop)
+    words, text = words_of(texts, NOT_SPACE, lower=True)
+    distinct = words.dictionary_encode()
+    word = np.array([xxhash.xxh64_intdigest(w) for w in distinct.dictionary.to_pylist()], np.uint64)[distinct.indices.to_numpy()]
     n_words = np.bincount(text, minlength=len(texts))
     first = np.cumsum(n_words) - n_words
     room = np.minimum(n_words, width)[text]  # words of the shingle that starts at a word

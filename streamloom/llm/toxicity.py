@@ -168,8 +168,8 @@ class ToxicityModel:
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 2000, min_texts: int = 4,
-                         min_lift: float = 50.0, max_voters: int = 1000) -> ToxicityModel:
-    """Build the model from at most ``per_class`` whole texts of each class.
+                         min_lift: float = 50.0, max_voters: int = 1000) -> ToxicityModel | None:
+    """Build the model from at most ``per_class`` whole texts of each class; None without both toxic and clean texts.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1).  Rows without a
     text or label teach nothing.  The samples are drawn from the labels alone, and
@@ -187,15 +187,20 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 20
     rows = sample(known, per_class).toArrow()  # bounded by per_class
     toxic = rows.filter(pc.equal(rows["toxic"], 1)).select(["text"])
     if toxic.num_rows in (0, rows.num_rows):
-        raise ValueError("toxic and clean labelled texts are both needed")
+        return None
     toxic = docs.sparkSession.createDataFrame(toxic.append_column("group", pa.array(near_copies(toxic["text"]))))
     clean = sample(known.where("toxic = 0"), math.ceil(per_class * min_lift / min_texts))
     voters = Voters(find_voters(toxic, clean, min_texts, min_lift, max_voters))
     return ToxicityModel(voters, rows["text"], float(np.mean(rows["toxic"].to_numpy())))
 
 
-def toxicity(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
-    """Column with the chance, 0 to 1, that a text is toxic; null and empty texts score as texts without any word."""
+def toxicity(spark: SparkSession, text: Column, model: ToxicityModel | None) -> Column:
+    """Column with the chance, 0 to 1, that a text is toxic; null and empty texts score as texts without any word.
+
+    Without a model, since nothing was labelled, nothing is known to be toxic and all texts score 0.
+    """
+    if model is None:
+        return F.lit(0.0)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from streamloom.llm import bpe, chat, decontaminate, language, line_dedup, near_duplicates, quality, repeats, token_counts, toxicity
-from streamloom.llm.presplit import PATTERN
+from streamloom.llm.presplit import PATTERN, pieces
 from streamloom.llm.suffixes import common_prefixes, suffix_array
 
 SCHEMA = "doc_id long, text string, source string, key string, n int"
@@ -67,6 +67,50 @@ def test_encoding_and_round_trip(spark, docs, texts):
         assert bytes(got[i].back) == (t or "").encode()
 
 
+def test_encoding_of_words_beyond_settled_characters(spark):
+    """Emoji, scripts without spaces and odd white space; every text is stored twice, as blocks of equal content."""
+    words = ["don't", "naïve", "😀", "ok😀 ", "नमस्ते", "สวัสดี", "。", " ", "\n\n", "\u3000", "\t", "\xa0", "x1", "…", "été", "  ", "Việt"]
+    rng = random.Random(2)
+    texts = [rng.choice(["", " "]).join(rng.choices(words, k=rng.randrange(1, 30))) for _ in range(300)]
+    docs = spark.createDataFrame([(i if i % 3 else None, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    ranks = bpe.read_ranks(bpe.vocabulary_file())
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    got = Counter((r.doc_id, tuple(r.ids)) for r in bpe.encode(docs.union(docs), ranks).collect())
+    assert got == Counter((i if i % 3 else None, tuple(library.encode_ordinary(t))) for i, t in enumerate(texts) for _ in range(2))
+    assert all("".join(pieces(t)) == t for t in texts)
+    assert pieces("one 😀two three") == ["one", " 😀two", " three"]
+
+
+def test_stages_keep_odd_rows_and_names_apart(spark, docs, tmp_path):
+    """Columns named like the operators' own, rows stored twice or without an id, a leaked passage, and an empty table."""
+    words = [f"w{i}" for i in range(120)]
+    long, leaked = " ".join(words), " ".join(["intro"] * 3 + words[:60:2] + [f"v{i}" for i in range(60)])
+    schema = "doc_id long, text string, source string, n_chars long, keep string, n_dropped int, spans string, change int, host int"
+    rows = [(i, t, "s", 1, "k", i, "s", 7, 8) for i, t in [(1, long), (2, leaked), (2, leaked), (None, long), (3, None), (4, "x " + leaked)]]
+    spark.createDataFrame([(9, " ".join(words[:60:2]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = {"quality": [1, 2, 2, 4], "line_dedup": [1, 2, 2, 4], "near_duplicates": [1, 2, 2, 3], "decontaminate": [1, 2, 2, 3, 4]}
+    table = spark.createDataFrame(rows, schema)
+    for name, ids in kept.items():
+        stage = getattr(corpus_pipeline, name)
+        out = stage(spark, table, str(tmp_path))
+        assert out.columns == table.columns
+        got = out.collect()
+        assert sorted(r.doc_id for r in got) == ids, name
+        assert all((r.keep, r.spans, r.change, r.host) == ("k", "s", 7, 8) for r in got)
+        if name == "decontaminate":
+            assert all("w58" not in r.text for r in got if r.doc_id in (2, 4))
+        assert stage(spark, table.where("false"), str(tmp_path)).count() == 0
+    assert sorted(r.doc_id for r in corpus_pipeline.encode(spark, table, "").collect()) == [1, 2, 2, 3, 4]
+    assert corpus_pipeline.encode(spark, table.where("false"), "").count() == 0
+
+
+def test_long_words_that_differ_are_not_copies(spark):
+    # a pattern on which sums of powers of an odd base collide, and its complement
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    docs = spark.createDataFrame([(1, word), (2, word.translate(str.maketrans("ab", "ba")))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.duplicate_groups(docs).collect()} == {1, 2}
+
+
 def test_leaks(spark, docs, texts):
     long = texts[5].split()
     items = [(1, " ".join(long[20:34])), (2, "ONE"), (3, None), (4, "never in any text of these"), (None, "omega")]
@@ -232,9 +276,16 @@ def test_rare_toxic_words_vote_but_not_those_of_near_copies(spark):
     assert min(score["zorkel"], score["blimfa"]) > 0.7 > score["quistop"] == score["plain"]
 
 
-def test_empty_table(docs):
+def test_empty_table(spark, docs):
     none = docs.where("doc_id < 0")
     ranks = bpe.read_ranks(bpe.vocabulary_file())
     for result in (bpe.encode(none, ranks), repeats.without_repeats(none), near_duplicates.duplicate_groups(none),
                    quality.quality_verdicts(none), line_dedup.keep_bitmaps(none), decontaminate.find_leaks(none, none.selectExpr("doc_id item_id", "text"))):
         assert result.count() == 0
+    model = language.train_language_model(none.selectExpr("doc_id", "text", "key lang"))
+    assert docs.select(language.predict_language(spark, F.col("text"), model).alias("p")).where("p.lang != 'und'").count() == 0
+    model = toxicity.train_toxicity_model(none, none.selectExpr("doc_id", "n toxic"))
+    assert docs.select(toxicity.toxicity(spark, F.col("text"), model).alias("s")).where("s != 0").count() == 0
+    assert none.select(token_counts.token_count(spark, F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))).count() == 0
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.read_windows(chat.chat_windows(turns)).count() == 0
