@@ -3,11 +3,16 @@
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame.  ``docs`` is what the
 stage before it wrote; ``sf_dir`` is the folder with the other tables.  All but
 the last return the columns of ``documents``.
+
+A document without an id can't be told from others, so every stage leaves it out.
+A row that is stored twice is judged like one and stays twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamloom.llm import bpe
@@ -19,40 +24,46 @@ from streamloom.session import fresh_dir, ship_package
 from streamloom.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, changes: DataFrame, text) -> DataFrame:
-    """docs with a new text, and n_chars to match, for the documents that ``changes`` names."""
-    return docs.join(changes, "doc_id", "left").withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast("long")).select(docs.columns)
+def _with_text(docs: DataFrame, changes: DataFrame, text: Callable[[Column, Column], Column]) -> DataFrame:
+    """docs with a new text, made from the old one and the document's row of ``changes`` or null, and n_chars to match."""
+    change = "change"
+    while change in map(str.lower, docs.columns):
+        change += "_"
+    changes = changes.select("doc_id", F.struct("*").alias(change))
+    out = docs.where("doc_id is not null").join(changes, "doc_id", "left").withColumn("text", text(F.col("text"), F.col(change)))
+    return out.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a rule or come from a host of junk."""
-    return docs.join(quality_verdicts(docs).where("kept"), "doc_id", "left_semi")
+    return docs.join(quality_verdicts(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds, and documents of which nothing stays."""
-    kept = _with_text(docs, keep_bitmaps(docs), kept_text(F.col("text"), F.col("keep")))
+    kept = _with_text(docs, keep_bitmaps(docs), lambda text, change: kept_text(text, change["keep"]))
     return kept.where(F.col("text").rlike(r"\S"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies (80 % of their five-word shingles are shared), keep the document with the smallest id."""
     ship_package(spark)
-    return docs.join(duplicate_groups(docs, percent=80, width=5).where("component_id = doc_id"), "doc_id", "left_semi")
+    return docs.join(duplicate_groups(docs, percent=80, width=5).where("component_id = doc_id"), "doc_id",
+                     "left_semi").select(docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts."""
     ship_package(spark)
     leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).where("size(spans) > 0").select("doc_id", "spans")
-    return _with_text(docs, leaks, cut_words("text", "spans"))
+    return _with_text(docs, leaks, lambda text, change: cut_words(text, change["spans"]))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     ship_package(spark)
     ranks = bpe.read_ranks(bpe.vocabulary_file())
+    docs = docs.where("doc_id is not null")
     return bpe.encode(docs, ranks).withColumn("text", bpe.decode(spark, F.col("ids"), ranks).cast("string"))
 
 
