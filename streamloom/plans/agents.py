@@ -5,8 +5,8 @@ keeps its tables and its checkpoint.  It reads what has landed, stops, and retur
 its whole table.  Run again with the same work folder, it reads only files that
 landed since; a batch that was written but not committed is written over.
 
-A pulled folder is a spool: with ``archive_dir`` its files are moved there once the
-batch that read them is committed.  For jobs that never stop, start the pipelines in
+A pulled folder is a spool: with ``archive_dir`` its files are moved there once all
+batches are committed.  For jobs that never stop, start the pipelines in
 ``streamloom.streaming`` with a live trigger.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from streamloom.operators import events as ev
 from streamloom.streaming import pipelines as pl
 from streamloom.streaming.sinks import fanout, read_output
+from streamloom.streaming.spool import release, waiting_files
 from streamloom.streaming.sources import endpoint_streams, files_read, landing_stream
 
 DRAIN = {"availableNow": True}
@@ -27,8 +28,10 @@ EVENT = "endpoint string, headers map<string,string>, body binary, ingest_ts tim
 def ingest(spark: SparkSession, endpoints: dict[str, str], work: str, archive_dir: str | None = None,
            files_per_batch: int | None = None, run_id: int = 0) -> DataFrame:
     """Every landed event once, with the run and the batch that brought it in."""
-    events = endpoint_streams(spark, endpoints, archive_dir=archive_dir, max_files_per_trigger=files_per_batch)
+    waiting = waiting_files(spark, endpoints, archive_dir) if archive_dir else []
+    events = endpoint_streams(spark, endpoints, max_files_per_trigger=files_per_batch)
     pl.ingest(events, f"{work}/events", f"{work}/checkpoint", run_id, DRAIN).awaitTermination()
+    release(spark, waiting, archive_dir)
     return read_output(spark, f"{work}/events", f"{EVENT}, run_id int, batch_id long")
 
 
@@ -39,9 +42,11 @@ def interval_report(spark: SparkSession, endpoints: dict[str, str], work: str, s
     The report is also kept as a table in ``work/report``.  With ``audit`` every event
     leaves a trace in ``work/audit``.
     """
-    events = endpoint_streams(spark, endpoints, archive_dir=archive_dir)
+    events = endpoint_streams(spark, endpoints)
+    waiting = waiting_files(spark, endpoints, archive_dir) if archive_dir else []
     pl.interval_counts_stream(events, f"{work}/counts", f"{work}/checkpoint", seconds, show=True, trigger=DRAIN,
                               audit_dir=f"{work}/audit" if audit else None).awaitTermination()
+    release(spark, waiting, archive_dir)
     pl.read_interval_report(spark, f"{work}/counts", seconds).write.mode("overwrite").parquet(f"{work}/report")
     return spark.read.parquet(f"{work}/report")
 

@@ -1,4 +1,4 @@
-"""Jobs over the writes observed on followed log files (``log_appends``)."""
+"""Jobs over log files: those in a folder, or the stored writes observed on followed files (``log_appends``)."""
 
 from __future__ import annotations
 
@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamloom.operators import lines
-from streamloom.sources.tables import read_table
+from streamloom.operators.ordered import row_index_in_group
+from streamloom.plans import agents
+from streamloom.session import fresh_dir
+from streamloom.sources.tables import read_table, stream_table
+from streamloom.streaming import pipelines as pl
+from streamloom.streaming.follow import follow_lines
+from streamloom.streaming.log_files import log_lines
+from streamloom.streaming.sinks import read_output
+
+DRAIN = {"availableNow": True}
+LINE = "file string, file_name string, body binary"
 
 
 def _appends(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,14 +28,50 @@ def line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.decoded_lines(_appends(spark, base_dir), terminated_only=False)
 
 
-def line_follow(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every terminated line of the followed files; a partial last line is held back."""
-    return lines.decoded_lines(_appends(spark, base_dir), terminated_only=True)
+def follow_folder(spark: SparkSession, folder: str, work: str, live: str = "*.log") -> DataFrame:
+    """Every complete line of the growing files in a folder: file, file_name, line_no, body and ingest_ts.
+
+    Run again with the same work folder, it goes on at the saved byte positions.  A file that
+    was rotated keeps its identity ``file``; ``file_name`` is the name under which a line was read.
+    """
+    lines = log_lines(spark, folder, live=live).withColumn("ingest_ts", F.current_timestamp())
+    pl.ingest(lines, f"{work}/lines", f"{work}/checkpoint", trigger=DRAIN).awaitTermination()
+    landed = read_output(spark, f"{work}/lines", f"{LINE}, position long, ingest_ts timestamp")
+    numbered = row_index_in_group(landed, ["file"], "position", "line_no")
+    return numbered.select("file", "file_name", (F.col("line_no") + 1).alias("line_no"), "body", "ingest_ts")
+
+
+def ingest_folder(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """Every line of the finished files in a folder, numbered; each file is read once, however often the job runs."""
+    pl.land_files(log_lines(spark, folder, finished=True), f"{work}/lines", f"{work}/checkpoint", DRAIN).awaitTermination()
+    return read_output(spark, f"{work}/lines", f"{LINE}, line_no long").select("file_name", "line_no", "body")
+
+
+def _followed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return follow_lines(stream_table(spark, base_dir, "log_appends"), hold_cr=False)
+
+
+def tail_to_events(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Completed lines landed as events, with body bytes and the time their terminator arrived.
+
+    The byte position of every file is saved in ``work``, where a later run goes on.
+    """
+    work = work or fresh_dir(spark, "tail_to_events")
+    pl.ingest(_followed(spark, base_dir), f"{work}/events", f"{work}/checkpoint", trigger=DRAIN).awaitTermination()
+    return read_output(spark, f"{work}/events", "path string, file_id long, line_no long, body binary, ingest_ts timestamp")
+
 
+def followed_log_report(spark: SparkSession, base_dir: str, work: str | None = None, seconds: int = 10) -> DataFrame:
+    """Events per interval over all followed files, through a landing folder as agents use it.
 
-def tail_to_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Completed lines as events: body bytes and the time their terminator arrived."""
-    return lines.file_lines(_appends(spark, base_dir), terminated_only=True)
+    One stream lands each finished line as an event, a second one counts what has landed.  Each has its
+    own checkpoint, so either may stop at any point and go on in the next run.
+    """
+    work = work or fresh_dir(spark, "followed_log_report")
+    events = _followed(spark, base_dir).select(
+        F.lit("log-files").alias("endpoint"), F.create_map(F.lit("file"), F.col("path")).alias("headers"), "body", "ingest_ts")
+    pl.land_events(events, f"{work}/landing", f"{work}/landing-checkpoint", DRAIN).awaitTermination()
+    return agents.interval_report(spark, {"log-files": f"{work}/landing"}, f"{work}/report", seconds)
 
 
 def follow_resume_positions(spark: SparkSession, base_dir: str) -> DataFrame:

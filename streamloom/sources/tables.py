@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from streamloom.schemas import TABLE_SCHEMAS
 
 
+#: Spark forgets which files it has read once they are this much older than the newest, and skips new ones of that age.
+#: Its own limit is a week, so a stream that resumes would lose older files without a word.
+MAX_FILE_AGE = "36500d"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -42,7 +47,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     read the same way.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_folder(spark, path):

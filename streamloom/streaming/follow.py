@@ -73,7 +73,7 @@ def _consume(data: bytes, ts, carry: bytes, carry_cr: bool, cr_ts, emit):
     return buf[start:], False, None
 
 
-def _make_follow(cr_grace_ms: int | None):
+def _make_follow(cr_grace_ms: int | None, hold_cr: bool):
     def follow(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         (file_id,) = key
         if state.exists:
@@ -89,12 +89,7 @@ def _make_follow(cr_grace_ms: int | None):
             line_no += 1
             out.append((path, int(file_id), line_no, body, ts))
 
-        if state.hasTimedOut:
-            # nothing followed a trailing CR within the grace period: it ends the line
-            if carry_cr:
-                emit(carry, cr_ts)
-                carry, carry_cr, cr_ts, skip_lf = b"", False, None, True
-        else:
+        if not state.hasTimedOut:
             for pdf in batches:
                 for pos, data, ts, p in zip(pdf["position"], pdf["data"], pdf["written_at"], pdf["path"]):
                     path = path or p
@@ -107,6 +102,10 @@ def _make_follow(cr_grace_ms: int | None):
                     data = data[1:]
                 skip_lf = False
                 carry, carry_cr, cr_ts = _consume(data, ts, carry, carry_cr, cr_ts, emit)
+        if carry_cr and (state.hasTimedOut or not hold_cr):
+            # a trailing CR ends the line; an LF that still follows belongs to it
+            emit(carry, cr_ts)
+            carry, carry_cr, cr_ts, skip_lf = b"", False, None, True
         state.update((path, next_pos, line_no, carry, carry_cr, cr_ts, skip_lf,
                       list(pending), [d for d, _ in pending.values()], [t for _, t in pending.values()]))
         if carry_cr and cr_grace_ms is not None:
@@ -117,7 +116,7 @@ def _make_follow(cr_grace_ms: int | None):
     return follow
 
 
-def follow_lines(appends: DataFrame, cr_grace_ms: int | None = None) -> DataFrame:
+def follow_lines(appends: DataFrame, cr_grace_ms: int | None = None, hold_cr: bool = True) -> DataFrame:
     """Complete lines of every followed file, each emitted once across runs.
 
     ``appends`` is a stream of writes.  Lines end at LF, CRLF or a lone CR; a
@@ -127,13 +126,14 @@ def follow_lines(appends: DataFrame, cr_grace_ms: int | None = None) -> DataFram
     the next byte arrives or, with ``cr_grace_ms`` set, that long passes
     without one.  The grace period needs a processing-time trigger: with a
     timeout configured Spark keeps running batches to check it, so an
-    ``availableNow`` run must leave it unset.
+    ``availableNow`` run must leave it unset.  With ``hold_cr=False`` such a CR ends the line
+    at once, as at the end of a finished file; the capture time is then that of the CR.
     """
     timeout = GroupStateTimeout.NoTimeout if cr_grace_ms is None else GroupStateTimeout.ProcessingTimeTimeout
     ship_package(appends.sparkSession)
     return (appends.select("path", "file_id", "position", "data", "written_at")
             .groupBy("file_id")
-            .applyInPandasWithState(_make_follow(cr_grace_ms), LINE_SCHEMA, STATE_SCHEMA, "append", timeout))
+            .applyInPandasWithState(_make_follow(cr_grace_ms, hold_cr), LINE_SCHEMA, STATE_SCHEMA, "append", timeout))
 
 
 def saved_positions(spark, checkpoint: str) -> DataFrame:

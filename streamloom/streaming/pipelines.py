@@ -20,6 +20,7 @@ from streamloom.functions.text import count_message, decode_utf8
 from streamloom.functions.time import interval_index, interval_start
 from streamloom.operators import events as ev
 from streamloom.operators.intervals import fill_index_gaps
+from streamloom.operators.ordered import row_index_in_group
 from streamloom.operators.positions import latest_positions, merge_positions
 from streamloom.operators.records import RECORD_ID, is_utf8
 from streamloom.streaming.sinks import batch_path, read_output, write_batch, write_text_batch
@@ -124,6 +125,28 @@ def ingest(events: DataFrame, out_dir: str, checkpoint: str, run_id: int = 0,
     return _start(events, "ingest", checkpoint, trigger, run)
 
 
+def land_events(events: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land events as files in a folder that other streams read; a batch's files appear together and once."""
+    return _start(events, "land_events", checkpoint, trigger, format="parquet", path=folder)
+
+
+def land_files(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land the lines of finished files with their line numbers from 1; a batch holds whole files.
+
+    Numbers come from counts per block of a file, so that one huge file is numbered by many tasks.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            numbered = row_index_in_group(batch, ["file"], "position", "line_no")
+            write_batch(numbered.withColumn("line_no", F.col("line_no") + 1), out_dir, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(lines, "land_files", checkpoint, trigger, run)
+
+
 def interval_counts_stream(events: DataFrame, counts_dir: str, checkpoint: str, seconds: int,
                            audit_dir: str | None = None, show: bool = False, trigger: dict | None = None,
                            name: str = "interval_counts") -> StreamingQuery:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamloom.operators.landing import require_endpoints
 from streamloom.operators.records import require_names, select_topics, unique_names
 from streamloom.schemas import EVENT_SCHEMA, TOPIC_SCHEMA
+from streamloom.sources.tables import MAX_FILE_AGE
 
 
 def topic_log_stream(spark: SparkSession, log_dir: str, topics=None, glob: str | None = None,
@@ -25,7 +26,7 @@ def topic_log_stream(spark: SparkSession, log_dir: str, topics=None, glob: str |
     ``archive_topics`` (partitioned by topic, so a topic filter prunes whole
     folders).  ``glob`` selects files inside it.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -49,19 +50,19 @@ def broker_stream(spark: SparkSession, servers: str, topics, **options) -> DataF
 
 def landing_stream(spark: SparkSession, folder: str, endpoint: str | None = None,
                    max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None,
-                   archive_dir: str | None = None, max_file_age: str = "365d") -> DataFrame:
+                   archive_dir: str | None = None, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Events of one landing (push) or spool (pull) folder, in the event schema.
 
     ``endpoint`` tags every row with the endpoint's name.  With
-    ``archive_dir`` the folder is a spool: files are moved there only after
-    the batch that read them is committed (Spark's ``cleanSource``), so a stop
+    ``archive_dir`` the folder is the spool of a job that never stops: a later batch moves files
+    there once the batch that read them is committed (Spark's ``cleanSource``), so a stop
     between commit and release loses nothing and the checkpoint prevents a
-    re-read.  ``max_files_per_trigger`` / ``max_bytes_per_trigger`` bound the
+    re-read.  A job that stops uses ``spool.release`` instead, which leaves no file behind.  ``max_files_per_trigger`` / ``max_bytes_per_trigger`` bound the
     intake of one micro-batch; the rest waits for later batches.
 
     A new file whose time lies more than ``max_file_age`` behind the newest one
-    is ignored, since Spark forgets which older files it has read.  Its own limit
-    of a week would lose the files of an agent that was cut off for longer.
+    is ignored, since Spark forgets which older files it has read.  By default none is; a lower
+    limit saves memory in the driver where a folder is never emptied.
     """
     reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFileAge", max_file_age)
     if max_files_per_trigger:

@@ -5,7 +5,9 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from streamloom.operators.lines import decoded_lines
 from streamloom.plans import logs
+from streamloom.sources.tables import read_table
 
 TERM = re.compile(rb"\r\n|\r|\n")
 
@@ -51,11 +53,11 @@ def test_line_ingest_matches_python(spark, case):
     assert got == want
 
 
-def test_line_follow_holds_back_partial_line(spark, case):
+def test_terminated_lines_hold_back_partial_line(spark, case):
     base, files = case
     want = {(fid, i + 1): line.decode("utf-8", "replace")
             for fid, (_, data, _) in files.items() for i, (line, term, _) in enumerate(split_lines(data)) if term}
-    got = {(r.file_id, r.line_no): r.line for r in logs.line_follow(spark, base).collect()}
+    got = {(r.file_id, r.line_no): r.line for r in decoded_lines(read_table(spark, base, "log_appends"), terminated_only=True).collect()}
     assert got == want
 
 

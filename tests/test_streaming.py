@@ -231,12 +231,11 @@ def forget_last_commit(checkpoint):
         os.remove(crc)
 
 
-@pytest.mark.parametrize("job", ["ingest", "pull", "interval_report", "replicate", "audit", "distinct_events"])
+@pytest.mark.parametrize("job", ["ingest", "interval_report", "replicate", "audit", "distinct_events"])
 def test_stop_between_write_and_commit_loses_and_repeats_nothing(spark, tmp_path, job):
     folder, work = str(tmp_path / "landing" / "a"), str(tmp_path / "work")
     jobs = {
         "ingest": lambda: agents.ingest(spark, {"a": folder}, work, files_per_batch=1),
-        "pull": lambda: agents.ingest(spark, {"a": folder}, work, f"{tmp_path}/released", files_per_batch=1),
         "interval_report": lambda: agents.interval_report(spark, {"a": folder}, work, audit=True),
         "replicate": lambda: agents.replicate(spark, {"a": folder}, work),
         "audit": lambda: agents.audit(spark, {"a": folder}, work),
@@ -259,6 +258,48 @@ def test_stop_between_write_and_commit_loses_and_repeats_nothing(spark, tmp_path
         assert spark.read.parquet(f"{work}/audit").count() == 5
 
 
+@pytest.mark.parametrize("job", ["ingest", "interval_report"])
+def test_spool_files_are_released_after_the_commit_only(spark, tmp_path, monkeypatch, job):
+    spool, work, done = tmp_path / "spool", str(tmp_path / "work"), tmp_path / "released"
+
+    def run_job():
+        out = getattr(agents, job)(spark, {"a": str(spool)}, work, archive_dir=str(done))
+        return out.count() if job == "ingest" else out.agg({"n": "sum"}).first()[0]
+
+    def files(folder):
+        return sorted(f for f in os.listdir(folder) if not f.startswith("."))
+
+    land(str(spool), "f1.parquet", [ev(1), ev(2)], 1_000)
+    land(str(spool), "f2.parquet", [], 2_000)
+    assert run_job() == 2
+    assert files(spool) == [] and files(done / "a") == ["f1.parquet", "f2.parquet"]
+    land(str(spool), "f3.parquet", [ev(3)], 3_000)
+    land(str(spool), "f4.parquet", [ev(4)], 4_000)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(agents, "release", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run_job()
+    forget_last_commit(f"{work}/checkpoint")
+    assert files(spool) == ["f3.parquet", "f4.parquet"]
+    assert run_job() == 4
+    assert files(spool) == [] and len(files(done / "a")) == 4
+    land(str(spool), "f1.parquet", [ev(5)], 5_000)
+    with pytest.raises(ValueError, match="was read and released before"):
+        run_job()
+    assert files(spool) == ["f1.parquet"]
+
+
+def test_a_file_much_older_than_the_newest_is_read_on_resume(spark, tmp_path):
+    log, arch, ckpt = tmp_path / "log", str(tmp_path / "archive"), str(tmp_path / "ckpt")
+    rows, month = topic_rows(), 30 * 86_400
+    for name, part, age in (("new", rows[:1], 0), ("old", rows[3:], month)):
+        write_log(str(log), part)
+        os.rename(log / "part-0.parquet", log / f"{name}.parquet")
+        os.utime(log / f"{name}.parquet", (10 * month - age, 10 * month - age))
+        run(pl.archive_topics(topic_log_stream(spark, str(log)), arch, ckpt, DRAIN))
+    assert spark.read.parquet(arch).count() == 3
+
+
 @pytest.mark.parametrize("job", ["echo", "archive"])
 def test_topic_stream_survives_a_stop_before_the_commit(spark, tmp_path, job):
     log, out, ckpt = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "ckpt")
