@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,6 +52,32 @@ def start_offsets(records: DataFrame, commits: DataFrame, group_id: str) -> Data
             .select("topic", "partition", F.when(usable, pos).otherwise(F.col("first_offset")).alias("start_offset")))
 
 
+#: What Kafka takes for the oldest record that a partition still holds.
+OLDEST = -2
+
+
+def offsets_as_json(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """group_id and start_offsets, a JSON object of topics, partitions and offsets for each group's topics.
+
+    A saved position outside of what is stored, or a partition without one, starts at the oldest record.
+    """
+    saved, bounds = latest_positions(commits).drop("committed_at"), partition_bounds(records)
+    known = saved.select("group_id", "topic").distinct().join(bounds, "topic").select(*PARTITION_KEY)
+    places = known.union(saved.select(*PARTITION_KEY)).distinct()
+    usable = F.col("position").between(F.col("first_offset"), F.col("last_offset") + 1)
+    starts = (places.join(saved, PARTITION_KEY, "left").join(bounds, ["topic", "partition"], "left")
+              .select(*PARTITION_KEY, F.when(usable, F.col("position")).otherwise(OLDEST).alias("start")))
+
+    def members(name: Column, value: Column, order: str) -> Column:
+        listed = F.array_sort(F.collect_list(F.struct(F.col(order), F.concat(name, F.lit(":"), value).alias("member"))))
+        return F.concat(F.lit("{"), F.array_join(listed["member"], ","), F.lit("}"))
+
+    topic = F.regexp_extract(F.to_json(F.struct("topic")), r'(?s)^\{"topic":(.*)\}$', 1)
+    partition = F.concat(F.lit('"'), F.col("partition").cast("string"), F.lit('"'))
+    by_topic = starts.groupBy("group_id", "topic").agg(members(partition, F.col("start").cast("string"), "partition").alias("offsets"))
+    return by_topic.groupBy("group_id").agg(members(topic, F.col("offsets"), "topic").alias("start_offsets"))
+
+
 def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset.
 

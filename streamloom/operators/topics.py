@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamloom.functions.time import interval_index, interval_start
 from streamloom.operators.intervals import interval_counts
-from streamloom.operators.ordered import previous_in_group, row_index_in_group, running_max_before
+from streamloom.operators.ordered import previous_in_group, running_max_before
 from streamloom.operators.records import RECORD_ID, distinct_records
 
 PART = ["topic", "partition"]
@@ -110,25 +110,3 @@ def payload_size_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return (sizes.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
             .select("topic", "n_values", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p95", "p99"])]))
-
-
-def bounded_batches(records: DataFrame, max_records: int) -> DataFrame:
-    """Assign records to micro-batches of at most ``max_records`` each.
-
-    Like a per-trigger offset cap: each partition is read in offset order in
-    chunks of ``max_records``; batch ids are consecutive from 0 over the
-    partitions in turn, so no batch is empty and a higher offset never lands in
-    an earlier batch.  The in-partition position comes from a blocked scan, so
-    a hot partition does not serialise.
-    """
-    if max_records < 1:
-        raise ValueError("max_records must be at least 1")
-    idx = row_index_in_group(records.select(*PART, "offset"), PART, "offset", "idx")
-    chunks = records.groupBy(*PART).agg(F.count(F.lit(1)).alias("_n"))
-    per_part = F.ceil(F.col("_n") / F.lit(max_records))
-    w = Window.orderBy(*PART).rowsBetween(Window.unboundedPreceding, -1)
-    # one row per topic partition: small enough for a single ordered pass;
-    # AQE broadcasts it from its measured size
-    base = chunks.select(*PART, F.coalesce(F.sum(per_part).over(w), F.lit(0)).cast("long").alias("_base"))
-    return (idx.join(base, PART)
-            .select(*PART, "offset", (F.col("_base") + F.floor(F.col("idx") / F.lit(max_records))).cast("long").alias("batch_id")))

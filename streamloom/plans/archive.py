@@ -18,6 +18,7 @@ from streamloom.operators.records import distinct_records, select_topics
 from streamloom.schemas import TOPIC_SCHEMA
 from streamloom.session import fresh_dir, ship_package
 from streamloom.sources.tables import read_table
+from streamloom.sources.versions import current, replace
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -43,13 +44,19 @@ WHERE newest = 1 AND value IS NOT NULL
 
 
 def archive_retention(spark: SparkSession, base_dir: str, now: str = "2026-03-09T00:00:00Z",
-                      out_dir: str | None = None) -> DataFrame:
-    """The log without records older than their topic's retention time; unregistered topics keep all."""
+                      log_dir: str | None = None) -> DataFrame:
+    """Replace the log in ``log_dir`` by its records that aren't older than their topic's retention time.
+
+    Unregistered topics keep all.  A folder without a log starts from the table ``topic_log``.  Readers find
+    the log with ``versions.current``; they see the old one until the new one is complete.
+    """
+    log_dir = log_dir or fresh_dir(spark, "retained")
+    stored = current(spark, log_dir)
     keep_for = read_table(spark, base_dir, "topic_registry").select("topic", "retention_hours")
     age = F.unix_micros(F.to_timestamp(F.lit(now))) - F.unix_micros("timestamp")
-    log = read_table(spark, base_dir, "topic_log").join(keep_for, "topic", "left")
+    log = (stored or read_table(spark, base_dir, "topic_log")).join(keep_for, "topic", "left")
     kept = log.where(F.col("retention_hours").isNull() | (age <= F.col("retention_hours").cast("long") * 3_600_000_000))
-    return _stored(distinct_records(kept).select(*TOPIC_SCHEMA.fieldNames()), out_dir or fresh_dir(spark, "retained"))
+    return replace(distinct_records(kept).select(*TOPIC_SCHEMA.fieldNames()), log_dir)
 
 
 ARCHIVE_RETENTION_SQL = """

@@ -17,7 +17,10 @@ from streamloom.operators.landing import (
     require_endpoints,
 )
 from streamloom.operators.records import with_listing_copies
+from streamloom.schemas import LANDED_EVENT_SCHEMA
+from streamloom.session import fresh_dir
 from streamloom.sources.tables import read_table
+from streamloom.streaming.sinks import quarantine
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,11 +92,16 @@ def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.duplicate_deliveries(landed_events(_events(spark, base_dir)))
 
 
-def landing_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Events that break a landing rule, with the first rule broken."""
+def landing_validation(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Events that break a landing rule, with the first rule broken; they are quarantined in the new folder ``work``.
+
+    All others are passed on unchanged (``sinks.passed``).
+    """
     reasons = ev.landing_reasons(_events(spark, base_dir), _files(spark, base_dir),
                                  (read_table(spark, base_dir, "endpoint_registry")))
-    return reasons.where(F.col("reason").isNotNull()).select("endpoint", "spool_file", "ingest_ts", "body", "reason")
+    judged = reasons.select(*LANDED_EVENT_SCHEMA.names, "reason")
+    return quarantine(judged, work or fresh_dir(spark, "landing_validation")).select(
+        "endpoint", "spool_file", "ingest_ts", "body", "reason")
 
 
 LANDING_VALIDATION_SQL = """

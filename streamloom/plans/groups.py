@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from streamloom.functions.text import decode_utf8
 from streamloom.operators import positions as pos
 from streamloom.operators.records import distinct_records
+from streamloom.session import fresh_dir
 from streamloom.sources.tables import read_table
+from streamloom.streaming.sinks import text_lines
 
 
 def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +60,33 @@ def saved_position_records(spark: SparkSession, base_dir: str, group_id: str) ->
     return distinct_records(pos.records_from(log, pos.start_offsets(log, commits, group_id)))
 
 
-def echo_from_saved_positions(spark: SparkSession, base_dir: str, group_id: str = "archiver") -> DataFrame:
-    """The decoded lines an echo restarted for ``group_id`` emits."""
-    return saved_position_records(spark, base_dir, group_id).select(
+def echo_from_saved_positions(spark: SparkSession, base_dir: str, group_id: str = "archiver",
+                              out_dir: str | None = None) -> DataFrame:
+    """The lines that an echo restarted for ``group_id`` emits, written as text to ``out_dir/text``."""
+    out = out_dir or fresh_dir(spark, "echo_from_saved_positions")
+    lines = saved_position_records(spark, base_dir, group_id).select(
         "topic", "partition", "offset", decode_utf8("value").alias("line"))
+    lines.write.parquet(f"{out}/records")
+    lines = spark.read.schema(lines.schema).parquet(f"{out}/records")
+    text_lines(lines).write.text(f"{out}/text")
+    return lines
+
+
+def group_start_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per consumer group, where a live reader takes over its topics, as ``broker_stream`` expects it in ``starting``."""
+    records = read_table(spark, base_dir, "topic_log").select("topic", "partition", "offset")
+    return pos.offsets_as_json(records, _commits(spark, base_dir))
+
+
+GROUP_START_OFFSETS_SQL = """
+WITH b AS (SELECT topic, "partition", min("offset") AS lo, max("offset") AS hi FROM topic_log GROUP BY ALL),
+p AS (SELECT group_id, topic, "partition", arg_max(committed_offset, (epoch_us(committed_at), committed_offset)) AS position
+      FROM group_commits GROUP BY ALL),
+g AS (SELECT DISTINCT group_id, topic FROM p),
+a AS (SELECT group_id, topic, "partition" FROM g JOIN b USING (topic) UNION SELECT group_id, topic, "partition" FROM p),
+s AS (SELECT a.*, CASE WHEN p.position BETWEEN b.lo AND b.hi + 1 THEN p.position ELSE -2 END AS start
+      FROM a LEFT JOIN p USING (group_id, topic, "partition") LEFT JOIN b USING (topic, "partition")),
+t AS (SELECT group_id, topic, to_json(topic) || ':{' || string_agg('"' || "partition" || '":' || start, ',' ORDER BY "partition") || '}' AS j
+      FROM s GROUP BY group_id, topic)
+SELECT group_id, '{' || string_agg(j, ',' ORDER BY topic) || '}' AS start_offsets FROM t GROUP BY group_id
+"""

@@ -16,10 +16,11 @@ from streamloom.operators.records import (
     require_names,
     select_topics,
     unique_names,
-    with_listing_copies,
 )
-from streamloom.session import ship_package
+from streamloom.schemas import TOPIC_SCHEMA
+from streamloom.session import fresh_dir, ship_package
 from streamloom.sources.tables import read_table
+from streamloom.streaming.sinks import quarantine
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,22 +49,6 @@ FROM topic_log WHERE topic = 'sensor.readings'
 """
 
 
-def topic_read_parallel(spark: SparkSession, base_dir: str,
-                        topics=("payments.tx", "mobile.events", "payments.tx")) -> DataFrame:
-    """One independent source per listed topic; a topic listed twice comes twice."""
-    topics = require_names(topics)
-    recs = _records(spark, base_dir, topics)
-    return with_listing_copies(recs, topics).select("topic", "partition", "offset", "value")
-
-
-TOPIC_READ_PARALLEL_SQL = """
-WITH r AS (SELECT DISTINCT topic, "partition", "offset", value FROM topic_log)
-SELECT * FROM r WHERE topic = 'payments.tx'
-UNION ALL SELECT * FROM r WHERE topic = 'mobile.events'
-UNION ALL SELECT * FROM r WHERE topic = 'payments.tx'
-"""
-
-
 def topic_read_set(spark: SparkSession, base_dir: str,
                    topics=("mobile.events", "auth.audit", "mobile.events", "Auth.Audit")) -> DataFrame:
     """A set of topics read as one source; a repeated name counts once."""
@@ -141,16 +126,6 @@ FROM c LEFT JOIN topic_registry r USING (topic)
 """
 
 
-def stream_repartition(spark: SparkSession, base_dir: str, topic: str = "web.clicks", partitions: int = 4) -> DataFrame:
-    """A topic's records spread over exactly ``partitions`` partitions, rows unchanged."""
-    return _records(spark, base_dir, [topic]).select("topic", "partition", "offset", "value").repartition(partitions)
-
-
-STREAM_REPARTITION_SQL = """
-SELECT DISTINCT topic, "partition", "offset", value FROM topic_log WHERE topic = 'web.clicks'
-"""
-
-
 def topic_partition_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offset range, record count, missing offsets and time range per topic partition."""
     return ops.partition_summary(_records(spark, base_dir))
@@ -238,31 +213,22 @@ def approx_heavy_keys(spark: SparkSession, base_dir: str, share: float = 0.01) -
     return ops.heavy_keys(_records(spark, base_dir), share)
 
 
-def topic_bounded_intake(spark: SparkSession, base_dir: str, topic: str = "auth.audit",
-                         max_records: int = 100) -> DataFrame:
-    """A topic cut into micro-batches of at most 100 records, offset order per partition."""
-    return ops.bounded_batches(_records(spark, base_dir, [topic]), max_records).select("partition", "offset", "batch_id")
-
-
-def topic_log_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records that break a registry rule, with the first rule broken.
+def topic_log_validation(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Records that break a registry rule, with the first rule broken; they are quarantined in the new folder ``work``.
 
-    Rules in order: unregistered_topic, bad_key (text keys must be UTF-8),
-    bad_value_encoding, bad_json (json topics hold one JSON object per value;
-    null and empty values pass).  The JVM-side rules run on every record; the
-    strict JSON check (a pandas UDF) runs only on the non-empty values of
-    json topics that passed them.  Copies are removed from the findings, so no
-    payload is shuffled.
+    All others are passed on unchanged (``sinks.passed``).  Rules in order: unregistered_topic,
+    bad_key (text keys must be UTF-8), bad_value_encoding, bad_json (json topics hold one JSON object per value;
+    null and empty values pass).  The strict JSON check (a pandas UDF) runs only on the non-empty
+    values of json topics that passed the others.
     """
     ship_package(spark)
+    work = work or fresh_dir(spark, "topic_log_validation")
     reg = _registry(spark, base_dir).select("topic", "key_format", "value_format")
-    recs = _log(spark, base_dir).join(reg, "topic", "left")
     reason = (F.when(F.col("value_format").isNull(), "unregistered_topic")
               .when((F.col("key_format") == "text") & F.col("key").isNotNull() & ~is_utf8("key"), "bad_key")
               .when(F.col("value").isNotNull() & ~is_utf8("value"), "bad_value_encoding"))
-    checked = recs.withColumn("reason", reason)
-    needs_json = F.col("reason").isNull() & (F.col("value_format") == "json") & (F.octet_length("value") > 0)
-    failed = checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
-    bad_json = (checked.where(needs_json).where(~is_json_object("value"))
-                .select("topic", "partition", "offset", F.lit("bad_json").alias("reason")))
-    return distinct_records(failed.unionByName(bad_json))
+    to_check = F.when(F.col("reason").isNull() & (F.col("value_format") == "json") & (F.octet_length("value") > 0), F.col("value"))
+    checked = (_records(spark, base_dir).join(reg, "topic", "left").withColumn("reason", reason)
+               .withColumn("good_json", to_check.isNull() | is_json_object(F.coalesce(to_check, F.lit(b"{}")))))
+    judged = checked.withColumn("reason", F.when(F.col("reason").isNull() & ~F.col("good_json"), "bad_json").otherwise(F.col("reason")))
+    return quarantine(judged.select(*TOPIC_SCHEMA.names, "reason"), work).select("topic", "partition", "offset", "reason")

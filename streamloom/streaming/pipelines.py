@@ -11,6 +11,10 @@ with it resumes where the last committed batch ended; a new folder replays.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import chain
+
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +27,7 @@ from streamloom.operators.intervals import fill_index_gaps
 from streamloom.operators.ordered import row_index_in_group
 from streamloom.operators.positions import latest_positions, merge_positions
 from streamloom.operators.records import RECORD_ID, is_utf8
+from streamloom.streaming.delivered import undelivered
 from streamloom.streaming.sinks import batch_path, read_output, write_batch, write_text_batch
 
 LIVE = {"processingTime": "10 seconds"}
@@ -53,35 +58,30 @@ def union_all(streams: list[DataFrame]) -> DataFrame:
 
 
 def echo_lines(records: DataFrame, with_key: bool = False) -> DataFrame:
-    """Decoded payload lines of distinct records (topic, partition, offset, line).
-
-    On a stream the de-duplication keeps the ids of emitted records in the
-    state store, so a record exported twice is echoed once.
-    """
+    """Decoded payload lines of records (topic, partition, offset, line)."""
     cols = ["topic", "partition", "offset"]
     if with_key:
         cols.append(decode_utf8("key").alias("key_text"))
-    return records.dropDuplicates(RECORD_ID).select(*cols, decode_utf8("value").alias("line"))
+    return records.select(*cols, decode_utf8("value").alias("line"))
 
 
 def echo(lines: DataFrame, text_dir: str, checkpoint: str, records_dir: str | None = None,
-         single_partition: bool = False, trigger: dict | None = None, name: str = "echo") -> StreamingQuery:
-    """Write every payload line to a text folder, batch by batch.
+         single_partition: bool = False, trigger: dict | None = None, name: str = "echo",
+         keys: list[str] | None = None) -> StreamingQuery:
+    """Write the payload line of every record to a text folder, batch by batch, each record once.
 
     With ``single_partition`` each batch is shuffled into one partition
     before writing (one output file per batch).  ``records_dir`` keeps the
-    lines with their record ids as Parquet for replay and audit.
+    lines with their record ids as Parquet for replay and audit.  ``keys`` tell
+    records apart, by default their place in the log.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        data = batch.repartition(1) if single_partition else batch
-        data.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with undelivered(batch, batch_id, f"{checkpoint}/delivered", keys) as fresh:
+            data = fresh.coalesce(1) if single_partition else fresh
             write_text_batch(data, text_dir, batch_id)
             if records_dir:
                 write_batch(data, records_dir, batch_id)
-        finally:
-            data.unpersist()
 
     return _start(lines, name, checkpoint, trigger, run)
 
@@ -94,25 +94,62 @@ def console_echo(records: DataFrame, out_dir: str, checkpoint: str, trigger: dic
     text = F.coalesce(decode_utf8("value"), F.lit("")).alias("printed")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        with undelivered(batch, batch_id, f"{checkpoint}/delivered") as fresh:
+            write_batch(fresh.select("partition", "offset", text), out_dir, batch_id)
         for row in batch.sparkSession.read.parquet(batch_path(out_dir, batch_id)).select("printed").toLocalIterator():
             print(row.printed)
 
-    distinct = records.dropDuplicates(RECORD_ID).select("partition", "offset", text)
-    return _start(distinct, "console_echo", checkpoint, trigger, run)
+    return _start(records, "console_echo", checkpoint, trigger, run)
 
 
 def archive_topics(records: DataFrame, archive_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Land topic records into a stored log partitioned by topic, each once.
+    """Land topic records into a stored log partitioned by topic and batch, each once.
 
-    Copies are dropped by record id in the state store; the file sink commits
-    each batch's files atomically through its metadata log, so a restart after
-    a stop at any point leaves the same set of rows.  For very large logs run
-    with the RocksDB state store provider.
+    A batch that runs again after a stop replaces its own folders, so the log always has the same set of rows.
     """
-    distinct = records.dropDuplicates(RECORD_ID)
-    return _start(distinct, "archive_topics", checkpoint, trigger, format="parquet", path=archive_dir,
-                  partitionBy=["topic"])
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with undelivered(batch, batch_id, f"{checkpoint}/delivered") as fresh:
+            (fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("topic", "batch_id").parquet(archive_dir))
+
+    return _start(records, "archive_topics", checkpoint, trigger, run)
+
+
+def copy_records(records: DataFrame, out_dir: str, checkpoint: str, partitions: int | None = None,
+                 trigger: dict | None = None, name: str = "copy_records") -> StreamingQuery:
+    """Copy topic records into a table, each once; with ``partitions``, every batch is written as exactly that many."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with undelivered(batch, batch_id, f"{checkpoint}/delivered") as fresh:
+            write_batch(fresh.repartition(partitions) if partitions else fresh, out_dir, batch_id)
+
+    return _start(records, name, checkpoint, trigger, run)
+
+
+def call_function(records: DataFrame, function: Callable[[int, int, Iterator[pa.RecordBatch]], None], checkpoint: str,
+                  calls: int = 8, trigger: dict | None = None) -> StreamingQuery:
+    """Hand every record to ``function(batch_id, call_no, records)`` on the executors, so that it can reach any system.
+
+    Each batch is split into at most ``calls`` calls, one for each partition of its data.  A call that runs again,
+    after a stop or a lost executor, has the same two numbers and the same records in the same order, by
+    which the function can recognise it.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = next((b for b in batches if b.num_rows), None)
+            if first is not None:
+                numbers = first.column("call_no")[0].as_py()
+                function(batch_id, numbers, (b.drop_columns(["call_no"]) for b in chain([first], batches)))
+            yield pa.record_batch([pa.array([1])], ["done"])
+
+        with undelivered(batch, batch_id, f"{checkpoint}/delivered") as fresh:
+            numbered = fresh.withColumn("call_no", F.pmod(F.xxhash64(*RECORD_ID), F.lit(calls)).cast("int"))
+            (numbered.repartitionById(calls, "call_no").sortWithinPartitions(*RECORD_ID)
+             .mapInArrow(call, "done long").write.format("noop").mode("overwrite").save())
+
+    return _start(records, "call_function", checkpoint, trigger, run)
 
 
 def ingest(events: DataFrame, out_dir: str, checkpoint: str, run_id: int = 0,
@@ -219,14 +256,19 @@ def batch_preview(events: DataFrame, out_dir: str, checkpoint: str, n: int = 10,
 
 
 def dedupe_events(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Deliver each distinct event once; copies in later batches are dropped.
+    """Deliver each distinct event once; copies in later batches are dropped, however late they come.
 
-    The identities of delivered events live in the state store, which the
-    checkpoint saves, so a restart still recognises earlier deliveries.
+    Events are compared by 128 bits of hash over all their columns.
     """
-    ident = events.select(*ev.event_identity_cols()).dropDuplicates(["endpoint", "_hid", "body", "ingest_ts"])
-    out = ident.select("endpoint", F.map_from_entries("_hid").alias("headers"), "body", "ingest_ts")
-    return _start(out, "dedupe_events", checkpoint, trigger, format="parquet", path=out_dir)
+    parts = ev.event_identity_cols()
+    ids = {"_id1": F.xxhash64(*parts), "_id2": F.xxhash64(F.lit(1), *parts)}
+    hour = F.floor(F.unix_micros("ingest_ts") / 3_600_000_000)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with undelivered(batch, batch_id, f"{checkpoint}/delivered", list(ids), [F.col("endpoint"), hour]) as fresh:
+            write_batch(fresh.select(*ev.EVENT_COLS), out_dir, batch_id)
+
+    return _start(events.withColumns(ids), "dedupe_events", checkpoint, trigger, run)
 
 
 def quarantine_payloads(records: DataFrame, clean_dir: str, quarantine_dir: str, checkpoint: str,
@@ -234,16 +276,13 @@ def quarantine_payloads(records: DataFrame, clean_dir: str, quarantine_dir: str,
     """Split records into clean ones and a quarantine of malformed payloads."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with undelivered(batch, batch_id, f"{checkpoint}/delivered") as fresh:
             bad = F.col("value").isNotNull() & ~is_utf8("value")
-            write_batch(batch.where(~bad), clean_dir, batch_id)
-            write_batch(batch.where(bad).select("topic", "partition", "offset", "value", "timestamp"),
+            write_batch(fresh.where(~bad), clean_dir, batch_id)
+            write_batch(fresh.where(bad).select("topic", "partition", "offset", "value", "timestamp"),
                         quarantine_dir, batch_id)
-        finally:
-            batch.unpersist()
 
-    return _start(records.dropDuplicates(RECORD_ID), "quarantine_payloads", checkpoint, trigger, run)
+    return _start(records, "quarantine_payloads", checkpoint, trigger, run)
 
 
 def positions_table(commits: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -326,3 +365,23 @@ def live_interval_counts(events: DataFrame, heartbeat: DataFrame, out_dir: str,
         write_batch(out, out_dir, batch_id)
 
     return _start(tagged, "live_interval_counts", checkpoint, {"processingTime": interval}, run)
+
+
+def live_intervals(events: DataFrame, heartbeat: DataFrame, out_dir: str, checkpoint: str, seconds: int = 10,
+                   delay: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Each arrival interval once, as soon as it has closed, idle ones with n = 0.
+
+    A heartbeat (``spark.readStream.format("rate")``) puts a row that counts nothing into every
+    interval and moves the clock on, so an idle stream reports too.  An interval closes
+    when ``delay`` has passed since its end; events that land later are left out.  Arrival times must not lie
+    in the future, since they would close the intervals before them.
+    """
+    ticks = union_all([events.select("ingest_ts", F.lit(1).alias("one")),
+                       heartbeat.select(F.col("timestamp").alias("ingest_ts"), F.lit(0).alias("one"))])
+    closed = (ticks.withWatermark("ingest_ts", delay).groupBy(F.window("ingest_ts", f"{seconds} seconds").alias("w"))
+              .agg(F.sum("one").alias("n")).select(F.col("w.start").alias("interval_start"), "n", count_message("n").alias("message")))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_dir, batch_id)
+
+    return _start(closed, "live_intervals", checkpoint, trigger, run)

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -56,8 +57,23 @@ def fanout(targets: dict[str, str], fmt: str = "parquet",
     return run
 
 
-def read_output(spark: SparkSession, root: str, schema: str) -> DataFrame:
+def read_output(spark: SparkSession, root: str, schema: str | StructType) -> DataFrame:
     """What a stream has written below ``root``; no rows where it has had no batch yet."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
-    return spark.read.schema(schema).parquet(root)
+    columns = schema.names if isinstance(schema, StructType) else StructType.fromDDL(schema).names
+    return spark.read.schema(schema).parquet(root).select(columns)
+
+
+def quarantine(judged: DataFrame, work: str) -> DataFrame:
+    """Write rows with a ``reason`` to a quarantine table below ``work`` and pass the others on; returns the former.
+
+    All rows are judged once, in a single pass over their source.
+    """
+    judged.withColumn("failed", F.col("reason").isNotNull()).write.partitionBy("failed").parquet(f"{work}/judged")
+    return judged.sparkSession.read.schema(judged.schema).parquet(f"{work}/judged/failed=true")
+
+
+def passed(spark: SparkSession, work: str) -> DataFrame:
+    """The rows that ``quarantine`` passed on."""
+    return spark.read.parquet(f"{work}/judged/failed=false").drop("reason")

@@ -36,7 +36,11 @@ def topic_log_stream(spark: SparkSession, log_dir: str, topics=None, glob: str |
 
 
 def broker_options(servers: str, topics, starting: str = "earliest", max_records: int | None = None) -> dict[str, str]:
-    """Reader options for live topics; ``starting`` counts only until a checkpoint holds saved progress."""
+    """Reader options for live topics.
+
+    ``starting`` is "earliest", "latest" or a JSON object of start offsets per topic and partition, such as
+    ``group_start_offsets`` makes.  It counts only until a checkpoint holds saved progress.
+    """
     options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(unique_names(require_names(topics))),
                "startingOffsets": starting, "failOnDataLoss": "true"}
     return options | ({"maxOffsetsPerTrigger": str(max_records)} if max_records else {})

@@ -124,20 +124,6 @@ def test_approx_keys_and_sizes(spark, base):
             assert sum(x <= v for x in s) / len(s) >= q - 0.01
 
 
-def test_topic_bounded_intake_laws(spark, base):
-    rows = topics.topic_bounded_intake(spark, base).collect()
-    want = {(k[1], k[2]) for k in records(base) if k[0] == "auth.audit"}
-    assert {(r.partition, r.offset) for r in rows} == want and len(rows) == len(want)
-    sizes = collections.Counter(r.batch_id for r in rows)
-    assert max(sizes.values()) <= 100 and sorted(sizes) == list(range(len(sizes)))
-    by_part = collections.defaultdict(list)
-    for r in rows:
-        by_part[r.partition].append((r.offset, r.batch_id))
-    for xs in by_part.values():
-        xs.sort()
-        assert all(a[1] <= b[1] for a, b in zip(xs, xs[1:]))
-
-
 def test_echo_from_saved_positions(spark, base):
     commits = [c for c in load(base, "group_commits") if c["group_id"] == "archiver"]
     latest = {}
@@ -211,16 +197,25 @@ def test_endpoint_interval_counts(spark, base):
     assert got == want
 
 
-def test_stream_repartition_partitions(spark, base):
-    df = topics.stream_repartition(spark, base)
-    assert df.rdd.getNumPartitions() == 4
+def test_each_batch_is_written_as_four_partitions(spark, base, tmp_path):
+    streams.stream_repartition(spark, base, work=str(tmp_path))
+    batches = list((tmp_path / "records").glob("batch_id=*"))
+    assert batches and all(len(list(b.glob("part-*.parquet"))) == 4 for b in batches)
+
+
+def test_every_record_is_delivered_to_the_function_once(spark, base):
+    want = {(k[1], k[2]): None if r["value"] is None else r["value"].decode("utf-8", "replace")
+            for k, r in records(base).items() if k[0] == "payments.tx"}
+    rows = streams.deliver_to_function(spark, base).collect()
+    assert len(rows) == len(want) and {(r.partition, r.offset): r.line for r in rows} == want
+    assert len({r.call_no for r in rows}) > 1
 
 
 def test_empty_lists_are_rejected(spark, base):
     with pytest.raises(ValueError):
         agents.interval_report(spark, {}, "unused")
     with pytest.raises(ValueError):
-        topics.topic_read_parallel(spark, base, topics=[])
+        streams.topic_read_parallel(spark, base, topics=[])
     with pytest.raises(ValueError):
         agents.ingest(spark, {}, "unused")
 

@@ -132,7 +132,7 @@ def test_archive_lands_each_record_once(spark, tmp_path):
     arch = str(tmp_path / "archive")
     run(pl.archive_topics(topic_log_stream(spark, log), arch, str(tmp_path / "ckpt"), DRAIN))
     df = spark.read.schema(TOPIC_SCHEMA).parquet(arch)
-    assert df.count() == 4 and sorted(os.listdir(arch))[:2] == ["_spark_metadata", "topic=t1"]
+    assert df.count() == 4 and sorted(os.listdir(arch)) == ["topic=t1", "topic=t2"]
     run(pl.archive_topics(topic_log_stream(spark, log), arch, str(tmp_path / "ckpt"), DRAIN))
     assert spark.read.schema(TOPIC_SCHEMA).parquet(arch).count() == 4
 
