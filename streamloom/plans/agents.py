@@ -28,7 +28,7 @@ EVENT = "endpoint string, headers map<string,string>, body binary, ingest_ts tim
 def ingest(spark: SparkSession, endpoints: dict[str, str], work: str, archive_dir: str | None = None,
            files_per_batch: int | None = None, run_id: int = 0) -> DataFrame:
     """Every landed event once, with the run and the batch that brought it in."""
-    waiting = waiting_files(spark, endpoints, archive_dir) if archive_dir else []
+    waiting = waiting_files(spark, endpoints) if archive_dir else {}
     events = endpoint_streams(spark, endpoints, max_files_per_trigger=files_per_batch)
     pl.ingest(events, f"{work}/events", f"{work}/checkpoint", run_id, DRAIN).awaitTermination()
     release(spark, waiting, archive_dir)
@@ -43,7 +43,7 @@ def interval_report(spark: SparkSession, endpoints: dict[str, str], work: str, s
     leaves a trace in ``work/audit``.
     """
     events = endpoint_streams(spark, endpoints)
-    waiting = waiting_files(spark, endpoints, archive_dir) if archive_dir else []
+    waiting = waiting_files(spark, endpoints) if archive_dir else {}
     pl.interval_counts_stream(events, f"{work}/counts", f"{work}/checkpoint", seconds, show=True, trigger=DRAIN,
                               audit_dir=f"{work}/audit" if audit else None).awaitTermination()
     release(spark, waiting, archive_dir)

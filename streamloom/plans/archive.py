@@ -88,6 +88,11 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch.reset_index(drop=True), parsed], axis=1)
 
 
+def payload_members(records: DataFrame, schema: str) -> DataFrame:
+    """The records with ``good``, whether their value is one JSON object, and its members; ``schema`` describes them all."""
+    return records.mapInPandas(_members, schema)
+
+
 def json_payload_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The payloads of JSON topics as typed columns, in ``out_dir/good``.
 
@@ -99,8 +104,8 @@ def json_payload_table(spark: SparkSession, base_dir: str, out_dir: str | None =
     topics = read_table(spark, base_dir, "topic_registry").where(F.col("value_format") == "json").select("topic")
     log = read_table(spark, base_dir, "topic_log").where(F.octet_length("value") > 0).join(topics, "topic", "left_semi")
     records = distinct_records(log.select("topic", "partition", "offset", "value"))
-    parsed = _stored(records.mapInPandas(_members, f"topic string, partition int, offset long, value binary, "
-                                                   f"good boolean, {MEMBERS}"), f"{out}/parsed")
+    parsed = _stored(payload_members(records, f"topic string, partition int, offset long, value binary, "
+                                              f"good boolean, {MEMBERS}"), f"{out}/parsed")
     _stored(parsed.where(~F.col("good")).select("topic", "partition", "offset", "value"), f"{out}/bad")
     written = F.col("ts").rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z")
     event_time = F.when(written, F.try_to_timestamp("ts", F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")))
