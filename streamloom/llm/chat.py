@@ -2,7 +2,8 @@
 
 A long conversation doesn't fit a model's context.  Prefix sums of turn tokens
 cut it between turns into spans.  Each span becomes one window: the system turn,
-a limited stretch of the turns before the span, and the span itself.  Only
+a limited stretch of the turns before the span, and the span itself, which
+together keep to the budget.  Only
 assistant texts of the span itself are targets, so that each is learned once;
 repeated turns are context.
 
@@ -12,6 +13,8 @@ escaped by a backslash after their first character, which reading removes again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,38 +36,51 @@ def unescape(text: Column) -> Column:
 
 
 def turn_tokens(text: Column) -> Column:
-    """An upper estimate without a vocabulary: three bytes a token, and four tokens to mark the turn."""
+    """An estimate without a vocabulary: three bytes a token, and four tokens to mark the turn."""
     return F.ceil(F.octet_length(text) / 3) + 4
 
 
-def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> DataFrame:
+def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512,
+                 count: Callable[[Column], Column] = turn_tokens) -> DataFrame:
     """Format conversations (conv_id, turn, role, text) as training windows.
 
     Returns conv_id, window (from 0), text, n_repeated (leading turns that are
     context from earlier windows) and targets, the loss mask: struct(start,
     length) in characters of text, start from 1.
 
-    A span takes the turns that start within ``budget - history`` tokens, so its
-    last turn may exceed the budget; no text is ever cut.  Turns of equal number
-    are ordered by role and text; a null role or text is empty.
+    ``count`` gives the tokens of a turn's text; pass the count of your own vocabulary for
+    an exact budget.  The system turn comes off the budget first, then repeated turns: at most
+    ``history`` tokens and a quarter of what is left.  No text is ever cut, so a window exceeds
+    the budget only where one turn is too long for the rest, or where the system turn leaves less
+    than an eighth.  Turns of equal number are ordered by role and text; a null role or text is empty.
     """
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumn("tokens", count(F.col("text"))).withColumn("n", F.row_number().over(order))
+    is_system = (F.col("n") == 1) & (F.col("role") == SYSTEM)
+    # the first turn is there in every window if it is the system's, so it takes no part in the sums
+    left = F.greatest(F.lit(budget) - F.first(F.when(is_system, F.col("tokens")).otherwise(0)).over(whole), F.lit(budget // 8))
     rows = (
-        rows.withColumn("tokens", turn_tokens(F.col("text")))
-        .withColumn("n", F.row_number().over(order))
+        rows.withColumn("left", left)
+        .withColumn("history", F.least(F.lit(history), F.floor(F.col("left") / 4)))
+        .withColumn("room", F.col("left") - F.col("history"))
+        .withColumn("first", F.when(F.first("role").over(whole) == SYSTEM, 2).otherwise(1))
+        .withColumn("tokens", F.when(is_system, 0).otherwise(F.col("tokens")))
         .withColumn("stop", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("span", F.floor((F.col("stop") - F.col("tokens")) / (budget - history)).cast("int"))
+        # short turns that start within three quarters of the room fit it together; a longer turn is a span of its own
+        .withColumn("long", F.col("tokens") > F.col("room") / 4)
+        .withColumn("slot", F.floor((F.col("stop") - F.col("tokens")) / (F.col("room") * 0.75)))
     )
-    # spans are numbered without gaps: one long turn may reach over several budgets
-    rows = rows.withColumn("span", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("span")) - 1)
+    cut = F.col("long") | F.lag("long").over(order) | (F.col("slot") != F.lag("slot").over(order))
+    rows = rows.withColumn("cut", F.when((F.col("n") > F.col("first")) & cut, 1).otherwise(0))
+    rows = rows.withColumn("span", F.sum("cut").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
     span_stop = F.max("stop").over(Window.partitionBy("conv_id", "span"))
     rows = rows.withColumn("last", F.max("span").over(whole)).withColumn("span_stop", span_stop)
-    again = (F.col("span") < F.col("last")) & (F.col("span_stop") - F.col("stop") + F.col("tokens") <= history)
+    again = (F.col("span") < F.col("last")) & (F.col("span_stop") - F.col("stop") + F.col("tokens") <= F.col("history"))
     windows = (
-        F.when((F.col("n") == 1) & (F.col("role") == SYSTEM), F.sequence(F.lit(0), F.col("last")))
+        F.when(is_system, F.sequence(F.lit(0), F.col("last")))
         .when(again, F.array(F.col("span"), F.col("span") + 1))
         .otherwise(F.array("span"))
     )
@@ -88,7 +104,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
-    """The conversations again: conv_id, turns (role, text), each once and in order, and targets, the texts under the mask."""
+    """The conversations again: conv_id, turns (role, text), each once and in order, targets, the texts under the
+    mask, and formatted_chars, the length of all windows."""
     marked = F.split(F.col("text"), r"<\|end\|>\n")
     own = F.slice(marked, F.col("n_repeated") + 1, F.size(marked) - 1 - F.col("n_repeated"))
 
@@ -100,18 +117,18 @@ def read_windows(windows: DataFrame) -> DataFrame:
 
     learned = let(F.col("text"), lambda text: F.transform(
         "targets", lambda t: unescape(F.substr(text, t["start"], t["length"]))))
-    parts = windows.select("conv_id", F.struct("window", F.transform(own, turn).alias("turns"), learned.alias("targets")).alias("part"))
-    return parts.groupBy("conv_id").agg(F.array_sort(F.collect_list("part"), lambda a, b: a["window"] - b["window"]).alias("parts")).select(
-        "conv_id", F.flatten("parts.turns").alias("turns"), F.flatten("parts.targets").alias("targets"))
+    parts = windows.select("conv_id", F.struct("window", F.transform(own, turn).alias("turns"), learned.alias("targets")).alias("part"),
+                           F.length("text").alias("chars"))
+    joined = parts.groupBy("conv_id").agg(F.array_sort(F.collect_list("part"), lambda a, b: a["window"] - b["window"]).alias("parts"),
+                                          F.sum("chars").alias("formatted_chars"))
+    return joined.select("conv_id", F.flatten("parts.turns").alias("turns"), F.flatten("parts.targets").alias("targets"), "formatted_chars")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and check what a reader of the windows gets back: counts and digests of turns and targets."""
-    windows = chat_windows(turns)
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learned = F.array_join("targets", "")
-    sizes = windows.groupBy("conv_id").agg(F.sum(F.length("text")).alias("formatted_chars"))
-    return read_windows(windows).join(sizes, "conv_id").select(
+    return read_windows(chat_windows(turns)).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(told, 256).alias("turns_sha256"),

@@ -245,6 +245,26 @@ def test_chat_windows_read_back(spark):
         assert list(r.targets) == [text for role, text in own if role == "assistant"]
 
 
+def test_chat_windows_keep_to_the_budget(spark):
+    """Made-up turns: the system turn and repeated ones count, and only a turn that can't fit exceeds the budget."""
+    rng = random.Random(8)
+    rows = [(c, t, "system" if t == 0 and c else ["user", "assistant"][t % 2], "x" * (rng.choice([0, 30, 90, 600]) if t else 300 * c))
+            for c in range(5) for t in range(60)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.chat_windows(turns, budget=400, history=100, count=lambda text: F.length(text)).collect()
+    system = {c: 300 * c for c in range(5)}
+    repeated = 0
+    for w in windows:
+        sizes = [len(piece.split("\n", 1)[1]) for piece in w.text.split("<|end|>\n")[:-1]]
+        own = sizes[max(w.n_repeated, 1 if w.window == 0 and w.conv_id else 0):]
+        assert own
+        left = max(400 - system[w.conv_id], 50)
+        if len(own) > 1 or own[0] <= left * 3 // 4:
+            assert sum(sizes) <= system[w.conv_id] + left
+        repeated += w.n_repeated > 1
+    assert repeated > 5
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     held = F.pmod(F.col("doc_id"), F.lit(4)) == 0
