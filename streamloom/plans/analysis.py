@@ -1,13 +1,15 @@
-"""Reports that read meaning out of topic payloads: sensor series, alerts in context, payments and the clicks before them."""
+"""Reports that read meaning out of topic payloads: sensor series, alerts in context, payments and the
+clicks before them, users who share devices."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamloom.operators.records import distinct_records
+from streamloom.operators.components import connected_components
+from streamloom.operators.records import distinct_records, select_topics
 from streamloom.plans.archive import MEMBERS, payload_members
-from streamloom.session import ship_package
+from streamloom.session import checkpointed, ship_package
 from streamloom.sources.tables import read_table
 
 HOUR = 3_600_000_000
@@ -89,3 +91,23 @@ def payment_attribution(spark: SparkSession, base_dir: str, payments: str = "pay
         "last", F.coalesce("own", "earlier"))
     return found.select("partition", "offset", "user", "amount", F.timestamp_micros("t").alias("paid_at"),
                         F.timestamp_micros("last.t").alias("click_at"), F.col("last.action").alias("click_action"))
+
+
+def linked_users(spark: SparkSession, base_dir: str, topics=("web.clicks", "mobile.events")) -> DataFrame:
+    """Groups of users connected through devices that they share, named after their first user, with users and devices counted.
+
+    Each device ties its users to the first of them, so a device with many users gives one link for each, not all pairs.
+    """
+    ship_package(spark)
+    log = select_topics(read_table(spark, base_dir, "topic_log"), topics).where(F.col("key").isNotNull() & (F.octet_length("value") > 0))
+    known = payload_members(log.select("key", "value"), f"key binary, value binary, good boolean, {MEMBERS}")
+    # copies of a record give the same tie, so they need no removal of their own
+    ties = checkpointed(known.where(F.col("good") & F.col("user").isNotNull()).select("key", "user").distinct())
+    devices = ties.groupBy("key").agg(F.min("user").alias("first"))
+    groups = connected_components(ties.join(devices, "key").select(F.col("user").alias("a"), F.col("first").alias("b")))
+    users = ties.select("user").distinct().join(groups.withColumnRenamed("node", "user"), "user", "left").select(
+        "user", F.coalesce("component", "user").alias("group_id"))
+    n_devices = (devices.groupBy(F.col("first").alias("user")).agg(F.count("*").alias("n")).join(users, "user")
+                 .groupBy("group_id").agg(F.sum("n").alias("n_devices")))
+    n_users = users.groupBy("group_id").agg(F.count("*").alias("n_users"))
+    return users.join(n_users.join(n_devices, "group_id"), "group_id").select("user", "group_id", "n_users", "n_devices")

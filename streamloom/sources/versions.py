@@ -20,15 +20,24 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     return sorted((int(n), store.exists(path(f"{root}/{n}/_SUCCESS"))) for n in names if n.isdigit())
 
 
+def complete(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of the complete versions, in order."""
+    return [n for n, done in _versions(spark, root) if done]
+
+
+def next_number(spark: SparkSession, root: str) -> int:
+    """A number above those of all versions, complete or not."""
+    return max((n for n, _ in _versions(spark, root)), default=0) + 1
+
+
 def current(spark: SparkSession, root: str) -> DataFrame | None:
     """The table as it is now, or None before its first version."""
-    complete = [n for n, done in _versions(spark, root) if done]
-    return spark.read.parquet(f"{root}/{complete[-1]}") if complete else None
+    numbers = complete(spark, root)
+    return spark.read.parquet(f"{root}/{numbers[-1]}") if numbers else None
 
 
 def replace(table: DataFrame, root: str) -> DataFrame:
     """Make ``table``, which may be read from the current version, the new one.  Older versions stay until they are deleted."""
     spark = table.sparkSession
-    number = max((n for n, _ in _versions(spark, root)), default=0) + 1
-    table.write.parquet(f"{root}/{number}")
+    table.write.parquet(f"{root}/{next_number(spark, root)}")
     return current(spark, root)

@@ -89,3 +89,41 @@ def test_last_click_across_days_and_ties(spark, tmp_path):
     spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{tmp_path}/topic_log.parquet")
     got = {r.offset: r.click_action for r in analysis.payment_attribution(spark, str(tmp_path)).collect()}
     assert got == {1: None, 2: "old", 3: "tie", 4: "later"}
+
+
+def test_linked_users(spark, base):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for (topic, _, _), r in records(base).items():
+        if topic in ("web.clicks", "mobile.events") and r["key"] is not None:
+            m = json_object(r["value"] or b"")
+            if m and type(m.get("user")) is str:
+                parent[find((0, m["user"]))] = find((1, bytes(r["key"])))
+    groups = defaultdict(set)
+    for node in list(parent):
+        groups[find(node)].add(node)
+    want = {}
+    for nodes in groups.values():
+        users = sorted((n[1] for n in nodes if n[0] == 0), key=str.encode)
+        want |= {u: (users[0], len(users), len(nodes) - len(users)) for u in users}
+    rows = analysis.linked_users(spark, base).collect()
+    assert len(rows) == len(want) > 3 and {r.user: (r.group_id, r.n_users, r.n_devices) for r in rows} == want
+
+
+def test_linked_users_in_chains_and_alone(spark, tmp_path):
+    """Made-up users: a chain over two devices, a copy of a record, one user alone, and payloads that name nobody."""
+    import datetime as dt
+
+    from streamloom.schemas import TOPIC_SCHEMA
+
+    ties = [("d1", "c"), ("d1", "b"), ("d2", "b"), ("d2", "a"), ("d2", "a"), ("d3", "z"), ("d4", None), (None, "y")]
+    rows = [(k and bytearray(k.encode()), bytearray(f'{{"user": "{u}"}}'.encode() if u else b"[1]"), "web.clicks", 0, i,
+             dt.datetime(2026, 3, 2), 0) for i, (k, u) in enumerate(ties)]
+    spark.createDataFrame(rows + rows[:2], TOPIC_SCHEMA).write.parquet(f"{tmp_path}/topic_log.parquet")
+    got = {tuple(r) for r in analysis.linked_users(spark, str(tmp_path)).collect()}
+    assert got == {("a", "a", 3, 2), ("b", "a", 3, 2), ("c", "a", 3, 2), ("z", "z", 1, 1)}
