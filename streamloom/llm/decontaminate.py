@@ -178,10 +178,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, max_block
     ``spans`` are the stretches of words that match a window of ``width`` words
     of an item, merged; ``items`` the ids of those items.  The test items go to
     every shard in blocks of at most ``max_block_bytes`` of text, however many
-    there are.  Null texts have no words.
+    there are.  Null texts have no words.  Ids may be whole numbers or strings.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text")
+    doc_type, item_type = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
+    id_type = pa.string() if item_type == "string" else pa.int64()
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / max_block_bytes)
 
     def search(block: int) -> DataFrame:
@@ -195,9 +197,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, max_block
                     yield pa.record_batch([
                         part.column("doc_id"), pa.array(n_words, pa.int64()),
                         pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("stop", pa.int32())]))),
-                        pa.array(found, pa.list_(pa.int64()))], ["doc_id", "n_words", "spans", "items"])
+                        pa.array(found, pa.list_(id_type))], ["doc_id", "n_words", "spans", "items"])
 
-        return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, f"doc_id long, n_words long, spans {SPANS}, items array<long>")
+        return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+            run, f"doc_id {doc_type}, n_words long, spans {SPANS}, items array<{'string' if item_type == 'string' else 'long'}>")
 
     found = search(0)
     for block in range(1, n_blocks):

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 
 def bounded_sample(rows: DataFrame, by: Column, per_class: int, key: str) -> DataFrame:
-    """At most ``per_class`` rows of each class, chosen by the hash of their key."""
-    best = Window.partitionBy("_class").orderBy(F.xxhash64(key), key)
-    return (
-        rows.withColumn("_class", by)
-        .where(F.col("_class").isNotNull())
-        .withColumn("_rank", F.row_number().over(best))
-        .where(F.col("_rank") <= per_class)
-        .drop("_rank")
-    )
+    """At most ``per_class`` rows of each class, those with the smallest hashes of their key.
+
+    They are chosen within many lanes of each class first, so that no task sorts a whole class.
+    """
+    rows = rows.withColumn("_class", by).where(F.col("_class").isNotNull()).withColumn("_lane", F.pmod(F.hash(key), F.lit(256)))
+    for group in (["_class", "_lane"], ["_class"]):
+        best = Window.partitionBy(*group).orderBy(F.xxhash64(key), key)
+        rows = rows.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= per_class)
+    return rows.drop("_rank", "_lane")
 
 
 def _descend(x: np.ndarray, slope: Callable, smooth: float, ridge: float, steps: int) -> tuple[np.ndarray, float]:

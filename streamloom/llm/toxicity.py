@@ -123,7 +123,7 @@ def shared_votes(fired: np.ndarray, limit: float = 0.8) -> np.ndarray:
     return 1 / ((centred.T @ centred) / np.outer(spread, spread) > limit).sum(0).clip(1)
 
 
-def label_model(fired: np.ndarray, prior: float, min_lift: float = 50.0, steps: int = 50) -> np.ndarray:
+def label_model(fired: np.ndarray, prior: float, steps: int = 50) -> np.ndarray:
     """Chance that each text is toxic, from votes alone, by expectation maximisation.
 
     Each voter has its own rate of firing on toxic and on clean texts.  A voter
@@ -136,7 +136,6 @@ def label_model(fired: np.ndarray, prior: float, min_lift: float = 50.0, steps:
     for _ in range(steps):
         on_toxic = (chance @ votes + 0.5) / (chance.sum() + 1)
         on_clean = ((1 - chance) @ votes + 0.05) / ((1 - chance).sum() + 1)
-        on_clean[:-1] = np.minimum(on_clean[:-1], on_toxic[:-1] / min_lift)
         chance = sigmoid(votes @ (weight * np.log(on_toxic / on_clean)) + np.log(prior / (1 - prior)))
     return chance
 

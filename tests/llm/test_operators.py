@@ -104,6 +104,22 @@ def test_stages_keep_odd_rows_and_names_apart(spark, docs, tmp_path):
     assert corpus_pipeline.encode(spark, table.where("false"), "").count() == 0
 
 
+def test_source_report(spark, tmp_path):
+    """Made-up texts: a copy, one too short, one that holds a test item, and one without a source."""
+    rng = random.Random(11)
+    text = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(70)) for _ in range(4)]
+    item = " ".join(text[1].split()[10:30])
+    rows = [(1, text[0], "a"), (2, text[0] + " end", "b"), (3, text[1], "a"), (4, "too short", "b"), (5, text[2], None), (6, text[3], "b")]
+    spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, source string, n_chars long").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("i", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {(r.source, r.step): (r.n_docs, r.docs_removed, r.chars_removed) for r in corpus_pipeline.source_report(spark, str(tmp_path)).collect()}
+    assert len(got) == 12 and all(got[None, k] == (1, 0, 0) for k in (1, 2, 3, 4))
+    assert [got["b", k] for k in (1, 2, 3, 4)] == [(3, 1, 9), (2, 0, 0), (2, 1, len(text[0]) + 4), (1, 0, 0)]
+    assert [got["a", k][:2] for k in (1, 2, 3, 4)] == [(2, 0)] * 4 and got["a", 3][2] == 0
+    assert len(item) <= got["a", 4][2] <= len(item) + 1
+
+
 def test_long_words_that_differ_are_not_copies(spark):
     # a pattern on which sums of powers of an odd base collide, and its complement
     word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
