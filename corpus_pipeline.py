@@ -10,7 +10,8 @@ A row that is stored twice is judged like one and stays twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,12 +77,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result is written to the shared folder and read again."""
+def results(spark: SparkSession, sf_dir: str, stages=STAGES) -> Iterator[tuple[str, DataFrame]]:
+    """Apply stages to ``documents``; each one's result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     folder = fresh_dir(spark, "corpus")
-    for name, stage in STAGES:
+    for name, stage in stages:
         path = f"{folder}/{name.replace(' ', '-')}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of all stages."""
+    *_, (_, docs) = results(spark, sf_dir)
     return docs
+
+
+def source_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each stage of cleaning removed from each source, to see what a crawl is worth.
+
+    One row per source and stage that still had documents of it: documents and characters before the stage, and
+    how many of them it removed.  Documents without a source are a source of their own.
+    """
+    def sizes(docs: DataFrame, step: int, name: str, after: bool) -> DataFrame:
+        n, chars = F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))
+        found = docs.groupBy("source").agg(n.alias("n"), chars.alias("chars"))
+        return found.select("source", F.lit(step).alias("step"), F.lit(name).alias("stage"), F.lit(after).alias("after"), "n", "chars")
+
+    before, parts = read_table(spark, sf_dir, "documents"), []
+    for step, (name, docs) in enumerate(results(spark, sf_dir, STAGES[:-1]), 1):
+        parts += [sizes(before, step, name, False), sizes(docs, step, name, True)]
+        before = docs
+
+    def total(column: str, after: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("after") == after, F.col(column))), F.lit(0))
+
+    return reduce(DataFrame.union, parts).groupBy("source", "step", "stage").agg(
+        total("n", False).alias("n_docs"), (total("n", False) - total("n", True)).alias("docs_removed"),
+        total("chars", False).alias("n_chars"), (total("chars", False) - total("chars", True)).alias("chars_removed"))
