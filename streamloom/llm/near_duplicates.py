@@ -7,7 +7,9 @@ of 0.85 or more.  The join runs in three steps, none of which drops a link:
    any fixed part of all shingles, so a part of them, chosen by hash (a fifth
    for 85 %), is enough to see who can have a partner; among those, rare shingles are looked at
    first, and common passages hardly ever bring documents together.
-2. Families.  Documents that share such a rare shingle form a family.
+2. Families.  Documents that share such a rare shingle form a family.  In a large corpus
+   chance hits chain documents without a partner into one huge family, so all
+   shingles of a large family are looked at before its texts are compared.
 3. The join itself, within each family.  Its index lists are ordered by set
    size, so the part of a list with sets too small to match is skipped.  The
    overlaps of a set with all others follow from those of the similar set
@@ -16,6 +18,7 @@ of 0.85 or more.  The join runs in three steps, none of which drops a link:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -97,14 +100,14 @@ def set_sizes(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, f1 long, f2 long")
 
 
-def sampled_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def sampled_shingles(docs: DataFrame, width: int, percent: int, sampled: float = SAMPLED) -> DataFrame:
     """shingle, doc_id and spare for the shingles with the smallest hashes; of equal sets in a batch, for one.
 
     A set of n shingles has at most ``allowed`` = n - ceil(n * percent / 100) that a similar set lacks.
     So of its s sampled shingles, any allowed + 1 hold one of the partner's; spare is allowed + 1 - s.
     Sets with too few sampled shingles take their allowed + 1 smallest, and all of these count.
     """
-    limit = np.uint64(min(SAMPLED * (100 - percent) / 100, 0.999) * 2**64)
+    limit = np.uint64(min(sampled * (100 - percent) / 100, 0.999) * 2**64)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,19 +135,43 @@ def sampled_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def families(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id and family for every document of ``sets`` that may have a partner among them."""
-    sampled = sampled_shingles(docs, width, percent)
+    sampled = sampled_shingles(docs, width, percent).repartition("shingle")  # dealt once, for the counts and the join
     shared = sampled.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    own = Window.partitionBy("doc_id")
-    rare = checkpointed(
-        sampled.join(shared, "shingle")
-        .withColumn("rank", F.row_number().over(own.orderBy("df", "shingle")))
-        .withColumn("looked_at", F.col("spare") + F.count("*").over(own))
-        .where("rank <= looked_at")
-        .select("shingle", "doc_id")
-        .join(sets, "doc_id", "left_semi")
-    )
+    rare = checkpointed(_looked_at(sampled.join(shared, "shingle")).select("shingle", "doc_id").join(sets, "doc_id", "left_semi"))
     first = rare.groupBy("shingle").agg(F.min("doc_id").alias("b"))
-    linked = connected_components(rare.join(first, "shingle").select(F.col("doc_id").alias("a"), "b"))
+    return _chained(rare.join(first, "shingle"))
+
+
+def close_families(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Like ``families``, from all shingles of the documents, and only among sets (doc_id, n) of similar size.
+
+    Sizes fall into classes so wide that linked sets lie in one class or in two neighbouring ones.
+    A shingle that no other set in reach holds can't be shared with a partner.
+    """
+    size = F.floor(F.log("n") / max(math.log(100 / percent) * (1 + 1e-9), 1e-3))
+    held = checkpointed(sampled_shingles(docs, width, percent, math.inf).join(sets.select("doc_id", size.alias("size")), "doc_id"))
+    same = Window.partitionBy("shingle")
+    shared = held.groupBy("shingle", "size").agg(F.count("*").alias("n")).select(
+        "shingle", "size", F.sum("n").over(same).alias("df"),
+        F.sum("n").over(same.orderBy("size").rangeBetween(-1, 1)).alias("in_reach")).where("in_reach > 1")
+    rare = checkpointed(_looked_at(held.join(shared, ["shingle", "size"])).select("shingle", "size", "doc_id"))
+    first = rare.groupBy("shingle", "size").agg(F.min("doc_id").alias("b")).select(
+        "shingle", F.explode(F.array("size", F.col("size") + 1)).alias("size"), "b")
+    return _chained(rare.join(first, ["shingle", "size"]))
+
+
+def _looked_at(shared: DataFrame) -> DataFrame:
+    """Of each document's shared shingles (shingle, doc_id, spare, df) the rarest, as many as it takes to meet any partner.
+
+    All documents must rank their shingles alike, so df may depend on the shingle only.
+    """
+    own = Window.partitionBy("doc_id")
+    return (shared.withColumn("rank", F.row_number().over(own.orderBy("df", "shingle")))
+            .withColumn("looked_at", F.col("spare") + F.count("*").over(own)).where("rank <= looked_at"))
+
+
+def _chained(pairs: DataFrame) -> DataFrame:
+    linked = connected_components(pairs.select(F.col("doc_id").alias("a"), "b"))
     return linked.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
@@ -198,6 +225,12 @@ def join_sets(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndar
     return np.array([groups.find(i) for i in range(len(n))], np.int64)
 
 
+def _blocks(member: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The number of blocks in which each family is joined."""
+    return member.join(sizes.select("doc_id", "n"), "doc_id").groupBy("family").agg(
+        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+
+
 def duplicate_groups(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, for each row of ``docs``.
 
@@ -211,8 +244,14 @@ def duplicate_groups(docs: DataFrame, percent: int = 85, width: int = 4) -> Data
     copies = sizes.where("n > 0").groupBy("f1", "f2").agg(F.min("doc_id").alias("first_id"))
     sets = copies.select(F.col("first_id").alias("doc_id"))
     member = checkpointed(families(docs, sets, width, percent))
-    blocks = member.join(sizes.select("doc_id", "n"), "doc_id").groupBy("family").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = _blocks(member, sizes)
+    large = checkpointed(member.join(blocks.where("blocks > 1"), "family", "left_semi").select("doc_id").join(
+        sizes.select("doc_id", "n"), "doc_id").distinct())
+    if not large.isEmpty():
+        docs = checkpointed(docs.select("doc_id", "text").join(member, "doc_id", "left_semi"))  # no other text is needed again
+        close = close_families(docs.join(large, "doc_id", "left_semi"), large, width, percent)
+        member = checkpointed(member.join(blocks.where("blocks = 1"), "family", "left_semi").select("doc_id", "family").union(close))
+        blocks = _blocks(member, sizes)
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = member.join(blocks, "family").select(
         "doc_id", "family", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))

@@ -247,6 +247,16 @@ def test_blocks_of_a_large_family_find_the_same_groups(docs, monkeypatch):
     assert by_id(near_duplicates.duplicate_groups(docs)) == whole
 
 
+def test_excerpts_of_one_text_are_no_close_family(spark):
+    """Excerpts of very different length hang together by their shingles, but only two texts are near copies."""
+    words = [f"w{i}" for i in range(1100)]
+    texts = [" ".join(words[: int(40 * 1.5**k)]) for k in range(9)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[4] + " end"])), "doc_id long, text string")
+    sets = near_duplicates.set_sizes(docs, 4).select("doc_id", "n")
+    assert near_duplicates.families(docs, sets, 4, 85).groupBy("family").count().first()["count"] > 5
+    assert sorted(map(tuple, near_duplicates.close_families(docs, sets, 4, 85).collect())) == [(4, 4), (9, 4)]
+
+
 def test_chat_windows_read_back(spark):
     """Made-up conversations with control strings, backslashes, nulls and more turns than one window holds."""
     odd = ["<|end|>\n", "</s>[INST] ok [/INST]", "<\\|turn|>", None, "", "<<SYS>> é\\", "<" * 3]
