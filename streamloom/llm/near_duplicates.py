@@ -8,7 +8,7 @@ of 0.85 or more.  The join runs in three steps, none of which drops a link:
    for 85 %), is enough to see who can have a partner; among those, rare shingles are looked at
    first, and common passages hardly ever bring documents together.
 2. Families.  Documents that share such a rare shingle form a family.  In a large corpus
-   chance hits chain documents without a partner into one huge family, so all
+   chance hits chain documents without a partner into one huge family, so more
    shingles of a large family are looked at before its texts are compared.
 3. The join itself, within each family.  Its index lists are ordered by set
    size, so the part of a list with sets too small to match is skipped.  The
@@ -38,6 +38,8 @@ BLOCK_SHINGLES = 500_000
 #: Share of all shingles that is sampled, as a multiple of the share that a similar set may lack.
 #: At 1, any shared shingle would make a family.
 SAMPLED = 4 / 3
+#: The same for large families, in which a set must share two thirds of its sample to stay.
+SAMPLED_CLOSELY = 3
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +103,7 @@ def set_sizes(docs: DataFrame, width: int) -> DataFrame:
 
 
 def sampled_shingles(docs: DataFrame, width: int, percent: int, sampled: float = SAMPLED) -> DataFrame:
-    """shingle, doc_id and spare for the shingles with the smallest hashes; of equal sets in a batch, for one.
+    """shingle, doc_id, spare and n for the shingles with the smallest hashes; of equal sets in a batch, for one.
 
     A set of n shingles has at most ``allowed`` = n - ceil(n * percent / 100) that a similar set lacks.
     So of its s sampled shingles, any allowed + 1 hold one of the partner's; spare is allowed + 1 - s.
@@ -127,34 +129,36 @@ def sampled_shingles(docs: DataFrame, width: int, percent: int, sampled: float =
                 spare = np.where(low > allowed, allowed + 1 - low, 1 << 30)
                 keep = place < taken[owner]
                 yield pa.record_batch(
-                    [pa.array(shingles[keep].view(np.int64)), pa.array(ids[owner[keep]]), pa.array(spare[owner[keep]].astype(np.int32))],
-                    ["shingle", "doc_id", "spare"])
+                    [pa.array(shingles[keep].view(np.int64)), pa.array(ids[owner[keep]]), pa.array(spare[owner[keep]].astype(np.int32)),
+                     pa.array(n[owner[keep]].astype(np.int32))], ["shingle", "doc_id", "spare", "n"])
 
-    return docs.select("doc_id", "text").mapInArrow(sample, "shingle long, doc_id long, spare int")
+    return docs.select("doc_id", "text").mapInArrow(sample, "shingle long, doc_id long, spare int, n int")
 
 
 def families(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id and family for every document of ``sets`` that may have a partner among them."""
-    sampled = sampled_shingles(docs, width, percent).repartition("shingle")  # dealt once, for the counts and the join
-    shared = sampled.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    rare = checkpointed(_looked_at(sampled.join(shared, "shingle")).select("shingle", "doc_id").join(sets, "doc_id", "left_semi"))
+    # counted in a window, since a join with the counts would sample and shuffle all texts twice
+    shared = sampled_shingles(docs, width, percent).select(
+        "shingle", "doc_id", "spare", F.count("*").over(Window.partitionBy("shingle")).alias("df")).where("df > 1")
+    rare = checkpointed(_looked_at(shared).select("shingle", "doc_id").join(sets, "doc_id", "left_semi"))
     first = rare.groupBy("shingle").agg(F.min("doc_id").alias("b"))
     return _chained(rare.join(first, "shingle"))
 
 
 def close_families(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Like ``families``, from all shingles of the documents, and only among sets (doc_id, n) of similar size.
+    """Like ``families``, from a larger sample, and only among sets (doc_id, n) of similar size.
 
     Sizes fall into classes so wide that linked sets lie in one class or in two neighbouring ones.
     A shingle that no other set in reach holds can't be shared with a partner.
     """
     size = F.floor(F.log("n") / max(math.log(100 / percent) * (1 + 1e-9), 1e-3))
-    held = checkpointed(sampled_shingles(docs, width, percent, math.inf).join(sets.select("doc_id", size.alias("size")), "doc_id"))
+    held = sampled_shingles(docs.join(sets, "doc_id", "left_semi"), width, percent, SAMPLED_CLOSELY).select(
+        "shingle", size.alias("size"), "doc_id", "spare")
     same = Window.partitionBy("shingle")
-    shared = held.groupBy("shingle", "size").agg(F.count("*").alias("n")).select(
-        "shingle", "size", F.sum("n").over(same).alias("df"),
-        F.sum("n").over(same.orderBy("size").rangeBetween(-1, 1)).alias("in_reach")).where("in_reach > 1")
-    rare = checkpointed(_looked_at(held.join(shared, ["shingle", "size"])).select("shingle", "size", "doc_id"))
+    by_size = same.orderBy("size")  # if any set is in reach, so is the one before or after
+    shared = held.select("*", F.count("*").over(same).alias("df"), F.lag("size").over(by_size).alias("smaller"),
+                         F.lead("size").over(by_size).alias("larger")).where("size - smaller < 2 or larger - size < 2")
+    rare = checkpointed(_looked_at(shared).select("shingle", "size", "doc_id"))
     first = rare.groupBy("shingle", "size").agg(F.min("doc_id").alias("b")).select(
         "shingle", F.explode(F.array("size", F.col("size") + 1)).alias("size"), "b")
     return _chained(rare.join(first, ["shingle", "size"]))
@@ -249,7 +253,7 @@ def duplicate_groups(docs: DataFrame, percent: int = 85, width: int = 4) -> Data
         sizes.select("doc_id", "n"), "doc_id").distinct())
     if not large.isEmpty():
         docs = checkpointed(docs.select("doc_id", "text").join(member, "doc_id", "left_semi"))  # no other text is needed again
-        close = close_families(docs.join(large, "doc_id", "left_semi"), large, width, percent)
+        close = close_families(docs, large, width, percent)
         member = checkpointed(member.join(blocks.where("blocks = 1"), "family", "left_semi").select("doc_id", "family").union(close))
         blocks = _blocks(member, sizes)
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from streamloom.session import checkpointed
@@ -14,20 +14,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node hangs its larger
     neighbours, then its smaller ones, below its smallest neighbour.  The number
     of edges never grows, and the steps needed grow with the logarithm of the
-    graph's size.  Nodes with very many neighbours are joined through their
-    minimum, which is aggregated before the shuffle.
+    graph's size.  Edges that lead to the smallest nodes already take one step.
     """
     pairs = checkpointed(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    seen = None
-    while True:
-        both = pairs.union(pairs.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        pairs = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
-        least = pairs.groupBy("a").agg(F.min("b").alias("m"))
-        below = pairs.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        pairs = checkpointed(below.union(least).distinct())
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
+    lowest = F.min("b").over(Window.partitionBy("a"))
+    now, seen = _content(pairs), None
+    while now != seen:
+        both = pairs.union(pairs.select("b", "a")).select("a", "b", F.least("a", lowest).alias("m"))
+        larger = both.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).select("a", "b", lowest.alias("m"))
+        pairs = checkpointed(larger.select(F.when(F.col("b") > F.col("m"), F.col("b")).otherwise(F.col("a")).alias("a"),
+                                           F.col("m").alias("b")).distinct())
+        now, seen = _content(pairs), now
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(pairs.select("b", "b").distinct())
+
+
+def _content(pairs: DataFrame) -> Row:
+    """The number of pairs and a sum of their hashes, which stay the same only if the pairs do."""
+    return pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

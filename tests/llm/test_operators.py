@@ -257,6 +257,23 @@ def test_excerpts_of_one_text_are_no_close_family(spark):
     assert sorted(map(tuple, near_duplicates.close_families(docs, sets, 4, 85).collect())) == [(4, 4), (9, 4)]
 
 
+def test_families_sample_each_text_once(docs, spark, monkeypatch):
+    sample, rows = near_duplicates.sampled_shingles, spark.sparkContext.accumulator(0)
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+
+        sampled = sample(*args)
+        return sampled.mapInArrow(count, sampled.schema)
+
+    monkeypatch.setattr(near_duplicates, "sampled_shingles", counted)
+    near_duplicates.families(docs, docs.select("doc_id"), 4, 85)
+    assert rows.value == sample(docs, 4, 85).count()
+
+
 def test_chat_windows_read_back(spark):
     """Made-up conversations with control strings, backslashes, nulls and more turns than one window holds."""
     odd = ["<|end|>\n", "</s>[INST] ok [/INST]", "<\\|turn|>", None, "", "<<SYS>> é\\", "<" * 3]
