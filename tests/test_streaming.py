@@ -39,6 +39,17 @@ def run(q):
     assert q.exception() is None
 
 
+def test_streams_look_up_many_files_in_few_tasks(spark, tmp_path):
+    folder, setting = str(tmp_path / "landing"), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    for i in range(2):
+        land(folder, f"f{i}.parquet", [ev(i)], 1_000 + i)
+    seen, before = [], spark.conf.get(setting)
+    run(pl._start(landing_stream(spark, folder, "a"), "lookup", str(tmp_path / "ckpt"), DRAIN,
+                  lambda batch, _: seen.append(int(batch.sparkSession.conf.get(setting)))))
+    assert seen == [4 * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(setting) == before
+
+
 def test_batch_counts_are_per_batch_and_resume(spark, tmp_path):
     folder = str(tmp_path / "landing")
     land(folder, "f1.parquet", [ev(i) for i in range(3)], 1_000)
