@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamloom.operators import events as ev
+from streamloom.session import draining
 from streamloom.streaming import pipelines as pl
 from streamloom.streaming.sinks import fanout, read_output
 from streamloom.streaming.spool import release, waiting_files
@@ -25,6 +26,7 @@ DRAIN = {"availableNow": True}
 EVENT = "endpoint string, headers map<string,string>, body binary, ingest_ts timestamp"
 
 
+@draining
 def ingest(spark: SparkSession, endpoints: dict[str, str], work: str, archive_dir: str | None = None,
            files_per_batch: int | None = None, run_id: int = 0) -> DataFrame:
     """Every landed event once, with the run and the batch that brought it in."""
@@ -35,6 +37,7 @@ def ingest(spark: SparkSession, endpoints: dict[str, str], work: str, archive_di
     return read_output(spark, f"{work}/events", f"{EVENT}, run_id int, batch_id long")
 
 
+@draining
 def interval_report(spark: SparkSession, endpoints: dict[str, str], work: str, seconds: int = 10,
                     archive_dir: str | None = None, audit: bool = False) -> DataFrame:
     """One total per arrival interval over all endpoints, idle intervals as 0.
@@ -51,6 +54,7 @@ def interval_report(spark: SparkSession, endpoints: dict[str, str], work: str, s
     return spark.read.parquet(f"{work}/report")
 
 
+@draining
 def batch_sizes(spark: SparkSession, folder: str, work: str, files_per_batch: int = 1) -> DataFrame:
     """Files and events of every micro-batch when each takes at most ``files_per_batch`` files, oldest first."""
     events = landing_stream(spark, folder, max_files_per_trigger=files_per_batch)
@@ -60,6 +64,7 @@ def batch_sizes(spark: SparkSession, folder: str, work: str, files_per_batch: in
         "batch_id", "n_files", "n")
 
 
+@draining
 def preview(spark: SparkSession, folder: str, work: str, n: int = 10) -> DataFrame:
     """The first ``n`` events of each landed file, printed as it is read."""
     events = landing_stream(spark, folder, max_files_per_trigger=1)
@@ -67,6 +72,7 @@ def preview(spark: SparkSession, folder: str, work: str, n: int = 10) -> DataFra
     return read_output(spark, f"{work}/heads", "batch_id long, rank int, ingest_ts timestamp, body binary")
 
 
+@draining
 def replicate(spark: SparkSession, endpoints: dict[str, str], work: str, targets=("main", "copy")) -> DataFrame:
     """Every event written to each target table; returns the tables' rows with their target."""
     folders = {t: f"{work}/{t}" for t in targets}
@@ -77,6 +83,7 @@ def replicate(spark: SparkSession, endpoints: dict[str, str], work: str, targets
                          for t, folder in folders.items()])
 
 
+@draining
 def audit(spark: SparkSession, endpoints: dict[str, str], work: str) -> DataFrame:
     """A short trace of every event, appended to an audit table."""
     entries = ev.audit_entries(endpoint_streams(spark, endpoints))
@@ -85,12 +92,14 @@ def audit(spark: SparkSession, endpoints: dict[str, str], work: str) -> DataFram
                        "headers map<string,string>, n_bytes int, head_hex string, ingest_ts timestamp")
 
 
+@draining
 def distinct_events(spark: SparkSession, endpoints: dict[str, str], work: str) -> DataFrame:
     """Each distinct event once, however often and in whatever files it was delivered."""
     pl.dedupe_events(endpoint_streams(spark, endpoints), f"{work}/events", f"{work}/checkpoint", DRAIN).awaitTermination()
     return read_output(spark, f"{work}/events", EVENT)
 
 
+@draining
 def window_counts(spark: SparkSession, endpoints: dict[str, str], work: str, window: str = "1 minute",
                   delay: str = "10 minutes") -> DataFrame:
     """Events per endpoint and window, without rows later than the endpoint's watermark; one query per endpoint."""
