@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from streamloom.operators.landing import require_endpoints
 from streamloom.operators.ordered import row_index_in_group
 from streamloom.schemas import EVENT_SCHEMA
+from streamloom.session import draining
 from streamloom.sources.versions import complete, next_number
 from streamloom.streaming.spool import release, waiting_files
 
@@ -38,6 +39,7 @@ def merged_events(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(MERGED).parquet(*folders).withColumn("merged_file", F.col("_metadata.file_path"))
 
 
+@draining
 def merge_landed(spark: SparkSession, endpoints: dict[str, str], target: str, archive_dir: str,
                  events_per_file: int = 1_000_000) -> DataFrame:
     """Merge what has landed into files of one endpoint and UTC day each, and release the small files to ``archive_dir``.

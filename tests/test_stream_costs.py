@@ -24,3 +24,16 @@ def test_the_sources_of_a_drained_stream_look_up_files_in_few_tasks(spark, tmp_p
     monkeypatch.setattr(pl, "write_batch", note)
     agents.interval_report(spark, {"a": f"{tmp_path}/landing"}, f"{tmp_path}/work")
     assert seen == [4 * spark.sparkContext.defaultParallelism] and spark.conf.get(LOOKUP) == before
+
+
+def test_a_merge_looks_up_files_in_few_tasks(spark, tmp_path, monkeypatch):
+    land(f"{tmp_path}/landing", "f.parquet", [ev(0)], 1_000)
+    seen, merged = [], merge._merge
+
+    def note(*args):
+        seen.append(int(spark.conf.get(LOOKUP)))
+        return merged(*args)
+
+    monkeypatch.setattr(merge, "_merge", note)
+    assert merge.merge_landed(spark, {"a": f"{tmp_path}/landing"}, f"{tmp_path}/merged", f"{tmp_path}/released").count() == 1
+    assert seen == [4 * spark.sparkContext.defaultParallelism]
