@@ -37,3 +37,12 @@ def test_a_merge_looks_up_files_in_few_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merge, "_merge", note)
     assert merge.merge_landed(spark, {"a": f"{tmp_path}/landing"}, f"{tmp_path}/merged", f"{tmp_path}/released").count() == 1
     assert seen == [4 * spark.sparkContext.defaultParallelism]
+
+
+def test_delivered_ids_are_not_sent_through_the_driver(spark, tmp_path):
+    records = spark.createDataFrame([("t", 0, i) for i in range(3)], "topic string, partition int, offset long")
+    for batch_id, left in enumerate([3, 0]):
+        with undelivered(records, batch_id, f"{tmp_path}/delivered") as fresh:
+            assert fresh.count() == left
+            plan = fresh._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
