@@ -39,6 +39,20 @@ def test_a_merge_looks_up_files_in_few_tasks(spark, tmp_path, monkeypatch):
     assert seen == [4 * spark.sparkContext.defaultParallelism]
 
 
+def test_small_batches_save_their_progress_quickly(spark, tmp_path, monkeypatch):
+    land(f"{tmp_path}/landing", "f.parquet", [ev(0)], 1_000)
+    seen, write = [], pl.write_batch
+
+    def note(*args):
+        seen.append(spark.conf.get(PROGRESS, ""))
+        write(*args)
+
+    monkeypatch.setattr(pl, "write_batch", note)
+    agents.batch_sizes(spark, f"{tmp_path}/landing", f"{tmp_path}/work")
+    assert len(seen) == 1 and seen[0].endswith("FileSystemBasedCheckpointFileManager")
+    assert spark.conf.get(PROGRESS, None) is None
+
+
 def test_delivered_ids_are_not_sent_through_the_driver(spark, tmp_path):
     records = spark.createDataFrame([("t", 0, i) for i in range(3)], "topic string, partition int, offset long")
     for batch_id, left in enumerate([3, 0]):
