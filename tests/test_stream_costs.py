@@ -53,6 +53,16 @@ def test_small_batches_save_their_progress_quickly(spark, tmp_path, monkeypatch)
     assert spark.conf.get(PROGRESS, None) is None
 
 
+def test_small_batches_keep_delivered_ids_in_small_blocks(spark, tmp_path):
+    at = dt.datetime(2026, 3, 2)
+    for i, offset in enumerate([0, 5_000]):
+        row = {"topic": "t", "partition": 0, "offset": offset, "timestamp": at, "timestampType": 0}
+        rows = spark.createDataFrame([tuple(row.get(c) for c in TOPIC_SCHEMA.names)], TOPIC_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+    assert streams.read_in_batches(spark, f"{tmp_path}/log", f"{tmp_path}/work").count() == 2
+    assert len([d for d in os.listdir(f"{tmp_path}/work/checkpoint/delivered") if d.startswith("_block=")]) == 2
+
+
 def test_delivered_ids_are_not_sent_through_the_driver(spark, tmp_path):
     records = spark.createDataFrame([("t", 0, i) for i in range(3)], "topic string, partition int, offset long")
     for batch_id, left in enumerate([3, 0]):
