@@ -70,3 +70,9 @@ def test_delivered_ids_are_not_sent_through_the_driver(spark, tmp_path):
             assert fresh.count() == left
             plan = fresh._jdf.queryExecution().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_window_state_has_one_partition(spark, tmp_path):
+    land(f"{tmp_path}/landing", "f.parquet", [ev(0), ev(1)], 1_000)
+    assert [r.n for r in agents.window_counts(spark, {"a": f"{tmp_path}/landing"}, f"{tmp_path}/work").collect()] == [2]
+    assert [d for d in os.listdir(f"{tmp_path}/work/a/checkpoint/state/0") if d.isdigit()] == ["0"]
