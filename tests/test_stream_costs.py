@@ -3,10 +3,13 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
+
 from streamloom.plans import agents, merge, streams
 from streamloom.schemas import TOPIC_SCHEMA
 from streamloom.streaming import pipelines as pl
 from streamloom.streaming.delivered import undelivered
+from streamloom.streaming.sinks import write_batch, write_small_batch
 from tests.test_streaming import ev, land
 
 LOOKUP = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -76,3 +79,24 @@ def test_window_state_has_one_partition(spark, tmp_path):
     land(f"{tmp_path}/landing", "f.parquet", [ev(0), ev(1)], 1_000)
     assert [r.n for r in agents.window_counts(spark, {"a": f"{tmp_path}/landing"}, f"{tmp_path}/work").collect()] == [2]
     assert [d for d in os.listdir(f"{tmp_path}/work/a/checkpoint/state/0") if d.isdigit()] == ["0"]
+
+
+def test_small_batches_are_written_without_a_spark_writer(spark, tmp_path):
+    for i in range(2):
+        land(f"{tmp_path}/landing", f"f{i}.parquet", [ev(i), ev(i + 5)], 1_000 + i)
+    folder = f"{tmp_path}/landing"
+    assert sorted(r.n for r in agents.batch_sizes(spark, folder, f"{tmp_path}/sizes").collect()) == [2, 2]
+    assert sorted((r.batch_id, r.rank) for r in agents.preview(spark, folder, f"{tmp_path}/heads").collect()) == [
+        (0, 1), (0, 2), (1, 1), (1, 2)]
+    assert agents.ingest(spark, {"a": folder}, f"{tmp_path}/rows", files_per_batch=1).count() == 4
+    for table in ("sizes/counts", "heads/heads", "rows/events"):
+        for batch in ("batch_id=0", "batch_id=1"):
+            assert "_SUCCESS" not in os.listdir(f"{tmp_path}/{table}/{batch}")
+
+
+def test_a_small_batch_that_runs_again_replaces_its_rows(spark, tmp_path):
+    for n in (3, 2):
+        write_small_batch(spark.range(n), f"{tmp_path}/rows", 0)
+        write_batch(pa.table({"n": [n]}), f"{tmp_path}/sums", 0)
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 2
+    assert [r.n for r in spark.read.parquet(f"{tmp_path}/sums").collect()] == [2]
